@@ -73,6 +73,21 @@ def term_document_frequency(df: DataFrame, terms: str = "terms", min_df: int = 1
     the shuffle carries one record per (row, distinct term); the aggregation is
     partial on the map side, so a very common term costs one record per task.
     """
-    return (df.select(F.explode(F.array_distinct(F.col(terms))).alias("term"))
+    return (explode_terms(df.select(terms), terms, "term", distinct=True)
               .groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
               .where(F.col("doc_freq") >= F.lit(min_df)))
+
+
+def explode_terms(df: DataFrame, terms: str = "terms", out: str = "term",
+                  distinct: bool = False) -> DataFrame:
+    """One row per term of each row's bag (per distinct term with ``distinct``).
+
+    Uses an outer explode followed by a filter on the generated column: an
+    inner explode makes the optimiser infer a ``size(bag) > 0`` filter and push
+    it below the projection, which would inline (and so repeat) the whole
+    text-cleaning expression. A filter on the generator's output cannot move
+    below it, so the cleaner runs once per row.
+    """
+    arr = F.array_distinct(F.col(terms)) if distinct else F.col(terms)
+    keep = [c for c in df.columns if c != terms]
+    return df.select(*keep, F.explode_outer(arr).alias(out)).where(F.col(out).isNotNull())
