@@ -135,3 +135,27 @@ def head_targets(labels: DataFrame, target: str = "labeldjt") -> DataFrame:
 def binarize(col: str, value: int) -> Column:
     """1 where ``col`` equals ``value``, else 0 (NULL included)."""
     return F.when(F.col(col) == F.lit(value), F.lit(1)).otherwise(F.lit(0)).cast("int")
+
+
+MERGED_COLUMNS = ["id", "link_id", "author", "body", "created_utc", "retrieved_on", "score",
+                  "author_flair_text", "forum", "origin"]
+
+
+def merge_latest(snapshot: DataFrame, records: DataFrame) -> DataFrame:
+    """Upsert feed records into a comment snapshot: one row per id, latest retrieved version.
+
+    Candidates are every snapshot row and every feed record. The winner per id
+    has the greatest ``retrieved_on``; on a tie a feed record beats a snapshot
+    row, and among feed records the greatest ``feed_offset`` wins. A snapshot
+    that is itself a merge result keeps its ``origin`` column, so merging the
+    same feed again changes nothing. The choice is one grouped aggregation, so
+    the result does not depend on arrival order or batch boundaries.
+    """
+    value_cols = [c for c in MERGED_COLUMNS if c not in ("id", "origin")]
+    base_origin = F.col("origin") if "origin" in snapshot.columns else F.lit("snapshot")
+    base = snapshot.select("id", *value_cols, base_origin.alias("origin"),
+                           F.lit(0).alias("__source"), F.lit(-1).cast("long").alias("__offset"))
+    incoming = records.select("id", *value_cols, F.lit("feed").alias("origin"),
+                              F.lit(1).alias("__source"), F.col("feed_offset").alias("__offset"))
+    latest = latest_versions(base.unionByName(incoming), "id", ["retrieved_on", "__source", "__offset"])
+    return latest.select(*MERGED_COLUMNS)
