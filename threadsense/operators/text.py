@@ -37,12 +37,15 @@ def with_term_bag(df: DataFrame, col: str = "body", out: str = "terms",
     The raw text column is dropped unless ``keep_text``.
     """
     tok = f"__{out}_tokens"
+    g = [f"__{out}_g{n}" for n in (1, 2, 3)]
     staged = with_tokens(df, col, tok)
-    grams = staged.withColumn(
-        out,
-        tx.term_bag_from_grams(tx.ngrams(tok, 1), tx.ngrams(tok, 2), tx.ngrams(tok, 3), pad_empty),
-    ).drop(tok)
-    return grams if keep_text or col == out else grams.drop(col)
+    # Each gram list is projected once: padding reads it twice (its size and
+    # its value), and the optimiser keeps a projected column rather than
+    # repeating an expensive expression.
+    grams = staged.select("*", *[tx.ngrams(tok, n).alias(g[n - 1]) for n in (1, 2, 3)])
+    bag = grams.withColumn(out, tx.term_bag_from_grams(F.col(g[0]), F.col(g[1]), F.col(g[2]), pad_empty))
+    bag = bag.drop(tok, *g)
+    return bag if keep_text or col == out else bag.drop(col)
 
 
 def sanitize(df: DataFrame, col: str = "body") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadsense.operators import comments as cm
 from threadsense.session import fresh_work_dir
@@ -11,13 +12,24 @@ from threadsense.sources import feed, stage, tables
 
 def parse_comment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed records of the valid feed lines; invalid lines go to a quarantine table."""
-    work = fresh_work_dir(spark, "parse")
+    return _valid_part(_store_parsed(spark, data_dir, fresh_work_dir(spark, "parse")))
+
+
+def _store_parsed(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
+    """Parse the feed once and store it split by status: valid records and the quarantine."""
     parsed = feed.parse_feed(tables.read_feed(spark, data_dir))
-    # One pass over the feed writes both parts, split by a status column.
-    tagged = parsed.withColumn("status", (parsed["reason"] == "ok").cast("string"))
+    tagged = parsed.withColumn("status", F.when(F.col("reason") == "ok", "valid").otherwise("quarantine"))
     stage.write_version(tagged, f"{work}/parsed", partition_by=["status"])
-    stored = stage.read_latest(spark, f"{work}/parsed")
-    return stored.where("status = 'true'").select(*feed.RECORD_COLUMNS)
+    return stage.read_latest(spark, f"{work}/parsed")
+
+
+def _valid_part(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col("status") == "valid").select(*feed.RECORD_COLUMNS)
+
+
+def quarantine_part(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col("status") == "quarantine").select(
+        "feed_offset", "received_at", "source_file", "line", "reason")
 
 
 def feed_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +46,7 @@ def merged_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_comment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed into the snapshot, store the merged table and quarantine bad lines."""
     work = fresh_work_dir(spark, "merge")
-    parsed = feed.parse_feed(tables.read_feed(spark, data_dir))
-    stage.write_version(feed.rejected_lines(parsed), f"{work}/quarantine")
-    merged = cm.merge_latest(tables.read_comments(spark, data_dir), feed.valid_records(parsed))
+    stored = _store_parsed(spark, data_dir, work)
+    merged = cm.merge_latest(tables.read_comments(spark, data_dir), _valid_part(stored))
     stage.write_version(merged, f"{work}/comments")
     return stage.read_latest(spark, f"{work}/comments")

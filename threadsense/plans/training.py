@@ -51,22 +51,51 @@ class HeadReport:
     folds: list[dict]
 
 
+ROWS_PER_TRAINING_PARTITION = 50_000
+
+
+def training_features(feats: DataFrame) -> DataFrame:
+    """Persist training features in partitions sized to their row count.
+
+    Every optimiser iteration is a job over these partitions, so a small
+    labelled set is held in few partitions (less scheduling per iteration)
+    while a large one spreads over the whole cluster.
+    """
+    first = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = first.count()
+    spark = feats.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    target = max(1, min(parallelism, -(-rows // ROWS_PER_TRAINING_PARTITION)))
+    if target == first.rdd.getNumPartitions():
+        return first
+    sized = first.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
+    sized.count()
+    first.unpersist()
+    return sized
+
+
 def train_model(bags: DataFrame, min_df: int = ml.MIN_DF, reg_params: tuple[float, ...] = (ml.REG_PARAM,),
                 max_iter: int = ml.MAX_ITER, folds: int = ml.FOLDS) -> tuple[ml.SentimentModel, list[HeadReport]]:
     """Fit the vocabulary and both heads with keyed splits and cross-validation."""
     vocabulary = ml.collect_vocabulary(ml.fit_vocabulary(bags, "terms", min_df))
-    feats = ml.vectorizer(vocabulary, "terms", "features").transform(with_targets(bags)) \
-              .select("input_id", "features", "label_pos", "label_neg") \
-              .persist(StorageLevel.MEMORY_AND_DISK)
+    feats = training_features(ml.vectorizer(vocabulary, "terms", "features").transform(with_targets(bags))
+                              .select("input_id", "features", "label_pos", "label_neg"))
 
     def one_head(head):
         label = "label_pos" if head == "positive" else "label_neg"
         train, test = sampling.keyed_split(feats, "input_id", sampling.SPLIT_SEEDS[head])
-        best_reg, fold_rows = ml.cross_validate(train, label, "input_id", folds,
-                                                sampling.FOLD_SEEDS[head], reg_params, max_iter)
-        fitted = ml.fit_head(train, label, best_reg, max_iter)
-        held = ml.head_probability(fitted, test, "p")
-        m = ml.roc_auc(held, "p", label).first()
+
+        def refit_and_test(reg):
+            fitted = ml.fit_head(train, label, reg, max_iter)
+            m = ml.roc_auc(ml.head_probability(fitted, test, "p"), "p", label).first()
+            return fitted, m
+
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            # With a single candidate the refit does not wait for the folds.
+            early = pool.submit(refit_and_test, reg_params[0]) if len(reg_params) == 1 else None
+            best_reg, fold_rows = ml.cross_validate(train, label, "input_id", folds,
+                                                    sampling.FOLD_SEEDS[head], reg_params, max_iter)
+            fitted, m = early.result() if early is not None else refit_and_test(best_reg)
         report = HeadReport(head, train.count(), int(m["positives"] + m["negatives"]),
                             len(vocabulary), m["auc"], fold_rows)
         return fitted, report
@@ -149,7 +178,7 @@ def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both heads fitted on all labelled rows: a weight per vocabulary term plus the intercept."""
     bags = labelled_bags(spark, data_dir)
     vocabulary = ml.collect_vocabulary(ml.fit_vocabulary(bags))
-    feats = ml.vectorizer(vocabulary).transform(with_targets(bags)).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = training_features(ml.vectorizer(vocabulary).transform(with_targets(bags)))
     try:
         with ThreadPoolExecutor(max_workers=len(ml.HEADS)) as pool:
             fitted = list(pool.map(lambda lab: ml.fit_head(feats, lab), ["label_pos", "label_neg"]))
@@ -163,7 +192,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per head and fold: rows in the fold and the held-out area under the ROC curve."""
     bags = labelled_bags(spark, data_dir)
     vocabulary = ml.collect_vocabulary(ml.fit_vocabulary(bags))
-    feats = ml.vectorizer(vocabulary).transform(with_targets(bags)).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = training_features(ml.vectorizer(vocabulary).transform(with_targets(bags)))
 
     def one_head(head):
         label = "label_pos" if head == "positive" else "label_neg"

@@ -13,20 +13,18 @@ are used:
   aggregation. The choice (greatest ``retrieved_on``, then ``feed_offset``) is
   idempotent and order-free, so replays, late lines and batch boundaries
   cannot change the result.
-* retraction - for running daily rates, a stateful operator keeps the latest
-  version per id and emits a -1 for the day a comment leaves and a +1 for the
-  day it joins, so the daily sums always count each comment once, in its
+* state store - for running daily rates, a streaming aggregation keeps the
+  newest version of each comment in Spark's checkpointed state and emits the
+  comments each micro-batch changed, so every comment is counted once, in its
   newest version, even when a later version moves it to another day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from threadsense.functions import keys
 from threadsense.operators import comments as cm
@@ -127,30 +125,7 @@ def hourly_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- running daily rates -------------------------------------------------------------
 
-DELTA_SCHEMA = "day int, dn long, dpos long, dneg long"
-LATEST_STATE_SCHEMA = "retrieved_on long, feed_offset long, day int, kept boolean, is_pos int, is_neg int"
-
-
-def _retract_and_add(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the newest version of one comment; emit -1/+1 day contributions when it changes."""
-    best = None
-    for pdf in batches:
-        top = pdf.sort_values(["retrieved_on", "feed_offset"]).iloc[-1]
-        if best is None or (top.retrieved_on, top.feed_offset) > (best.retrieved_on, best.feed_offset):
-            best = top
-    out = []
-    if state.exists:
-        r, o, day, kept, pos, neg = state.get
-        if (best.retrieved_on, best.feed_offset) <= (r, o):
-            return
-        if kept:
-            out.append((day, -1, -pos, -neg))
-    if best.kept:
-        out.append((int(best.day), 1, int(best.is_pos), int(best.is_neg)))
-    state.update((int(best.retrieved_on), int(best.feed_offset), int(best.day), bool(best.kept),
-                  int(best.is_pos), int(best.is_neg)))
-    if out:
-        yield pd.DataFrame(out, columns=["day", "dn", "dpos", "dneg"])
+LATEST_FIELDS = ["retrieved_on", "feed_offset", "day", "kept", "is_pos", "is_neg"]
 
 
 def daily_rates_stream(spark: SparkSession, source: str, out_dir: str,
@@ -158,31 +133,41 @@ def daily_rates_stream(spark: SparkSession, source: str, out_dir: str,
                        max_files_per_trigger: int | None = None) -> None:
     """Running daily rates over the newest version of each arriving comment.
 
-    ``flagger`` adds ``is_pos`` and ``is_neg`` to records with a usable body
-    (a model bundle's scorer, for instance). Comments whose newest version has
-    no usable body (NULL, sarcasm-marked or quote-led) are not counted.
+    ``flagger`` adds ``is_pos`` and ``is_neg`` to records (a model bundle's
+    scorer, for instance). A streaming aggregation keeps, in the state store,
+    the newest version of every comment (greatest ``retrieved_on``, then
+    ``feed_offset``); each micro-batch emits the comments it changed, and the
+    emissions are appended with their batch id. A comment's newest emission is
+    its current version, so a later version replaces an earlier one even when
+    it moves the comment to another day, and no line is ever dropped for being
+    late. Replayed batches re-append identical rows, which reading ignores.
+    Comments whose newest version has no usable body are not counted.
     """
     records = feed.valid_records(feed.parse_feed(read_feed_stream(spark, source, max_files_per_trigger)))
-    usable = cm.usable_body("body")
-    flagged = flagger(records.withColumn("__kept", F.coalesce(usable, F.lit(False))))
+    kept = F.coalesce(cm.usable_body("body"), F.lit(False))
+    flagged = flagger(records.withColumn("kept", kept))
     prepared = flagged.select(
-        "id", "retrieved_on", "feed_offset",
+        "id", "retrieved_on", "feed_offset", "kept",
         F.floor(F.col("created_utc") / F.lit(keys.SECONDS_PER_DAY)).cast("int").alias("day"),
-        F.col("__kept").alias("kept"),
-        F.when(F.col("__kept"), F.col("is_pos")).otherwise(0).cast("int").alias("is_pos"),
-        F.when(F.col("__kept"), F.col("is_neg")).otherwise(0).cast("int").alias("is_neg"))
-    deltas = prepared.groupBy("id").applyInPandasWithState(
-        _retract_and_add, DELTA_SCHEMA, LATEST_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    _run(deltas.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/day_deltas"),
-         f"{out_dir}/_checkpoints/daily")
+        F.when(F.col("kept"), F.col("is_pos")).otherwise(0).cast("int").alias("is_pos"),
+        F.when(F.col("kept"), F.col("is_neg")).otherwise(0).cast("int").alias("is_neg"))
+    latest = prepared.groupBy("id").agg(
+        F.max_by(F.struct(*LATEST_FIELDS), F.struct("retrieved_on", "feed_offset")).alias("v"))
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.select("id", "v.*", F.lit(batch_id).alias("batch_id")) \
+             .write.mode("append").parquet(f"{out_dir}/latest_log")
+
+    _run(latest.writeStream.outputMode("update").foreachBatch(append_batch), f"{out_dir}/_checkpoints/daily")
 
 
 def daily_rates(spark: SparkSession, out_dir: str) -> DataFrame:
-    sums = spark.read.parquet(f"{out_dir}/day_deltas").groupBy("day").agg(
-        F.sum("dn").alias("n"), F.sum("dpos").alias("p"), F.sum("dneg").alias("q"))
-    return sums.where(F.col("n") > 0).select(
-        F.date_from_unix_date("day").alias("date_created"), "n",
-        (F.col("p") / F.col("n")).alias("pos"), (F.col("q") / F.col("n")).alias("neg")).orderBy("date_created")
+    log = spark.read.parquet(f"{out_dir}/latest_log")
+    current = cm.latest_versions(log.select("id", "batch_id", *LATEST_FIELDS), "id", ["batch_id"])
+    counted = current.where(F.col("kept"))
+    return counted.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("is_pos").alias("pos"), F.avg("is_neg").alias("neg")
+    ).select(F.date_from_unix_date("day").alias("date_created"), "n", "pos", "neg").orderBy("date_created")
 
 
 # --- scoring -------------------------------------------------------------------------
