@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from threadsense.operators import comments as cm
 from threadsense.operators import flags, rates
 from threadsense.plans import corpus_queries as cq
+from threadsense.plans import feed_queries as fq
+from threadsense.plans import stream_queries as sq
+from threadsense.plans import training as tr
 
 from .conftest import canon, duck
 
@@ -20,6 +23,17 @@ CASES = [
     (cq.strip_links, cq.STRIP_LINKS_SQL),
     (cq.sanitize_bodies, cq.SANITIZE_BODIES_SQL),
     (cq.term_bags, cq.TERM_BAGS_SQL),
+    (tr.labelled_term_bags, tr.LABELLED_TERM_BAGS_SQL),
+    (tr.fit_vocabulary, tr.FIT_VOCABULARY_SQL),
+    (tr.corpus_term_frequencies, tr.CORPUS_TERM_FREQUENCIES_SQL),
+    (tr.vectorize_corpus, tr.VECTORIZE_CORPUS_SQL),
+    (tr.keyed_corpus_sample, tr.KEYED_CORPUS_SAMPLE_SQL),
+    (tr.keyed_label_split, tr.KEYED_LABEL_SPLIT_SQL),
+    (fq.parse_comment_feed, fq.PARSE_COMMENT_FEED_SQL),
+    (fq.feed_reject_reasons, fq.FEED_REJECT_REASONS_SQL),
+    (fq.merge_comment_feed, fq.MERGE_COMMENT_FEED_SQL),
+    (sq.stream_merge_feed, fq.MERGE_COMMENT_FEED_SQL),
+    (sq.stream_hourly_arrivals, sq.STREAM_HOURLY_ARRIVALS_SQL),
 ]
 
 

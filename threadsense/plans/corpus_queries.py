@@ -208,3 +208,22 @@ SELECT id, CASE WHEN tokens IS NULL THEN NULL ELSE list_concat(
          CASE WHEN len(g2) = 0 THEN [''] ELSE g2 END,
          CASE WHEN len(g3) = 0 THEN [''] ELSE g3 END) END AS terms
 FROM grams"""
+
+# Term bags of every latest comment, as a CTE list that later SQL can extend.
+BAGS_SQL = CLEANER_STEPS_SQL + """,
+bags AS (
+  SELECT id, CASE WHEN tokens IS NULL THEN NULL ELSE list_concat(
+           CASE WHEN len(g1) = 0 THEN [''] ELSE g1 END,
+           CASE WHEN len(g2) = 0 THEN [''] ELSE g2 END,
+           CASE WHEN len(g3) = 0 THEN [''] ELSE g3 END) END AS terms
+  FROM grams),
+corpus AS (""" + COMMENT_POST_CORPUS_SQL + """),
+labelled_bags AS (
+  SELECT l.input_id, l.labeldem, l.labelgop, l.labeldjt, b.terms, row_number() OVER () AS rid
+  FROM comment_labels l JOIN bags b ON l.input_id = b.id WHERE b.terms IS NOT NULL),
+vocabulary AS (
+  SELECT term, count(*) AS doc_freq
+  FROM (SELECT rid, unnest(list_distinct(terms)) AS term FROM labelled_bags) t
+  GROUP BY term HAVING count(*) >= 10),
+corpus_bags AS (SELECT c.comment_id, b.terms FROM corpus c JOIN bags b ON c.comment_id = b.id)
+"""

@@ -50,3 +50,61 @@ def merge_comment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = cm.merge_latest(tables.read_comments(spark, data_dir), _valid_part(stored))
     stage.write_version(merged, f"{work}/comments")
     return stage.read_latest(spark, f"{work}/comments")
+
+
+# The feed rules in portable SQL (DuckDB JSON functions): reason per line and typed fields.
+_WHITE = r"[\t-\r\x1c-\x1f\x{85}\p{Z}]*"
+PARSED_FEED_SQL = r"""
+WITH j AS (
+  SELECT feed_offset, received_at AT TIME ZONE 'UTC' AS received_at, line,
+         CASE WHEN json_valid(line) AND json_type(CAST(line AS JSON)) = 'OBJECT'
+              THEN CAST(line AS JSON) END AS o
+  FROM comment_feed),
+typed AS (
+  SELECT feed_offset, received_at, line, o,
+    CASE WHEN json_type(o, '$.id') = 'VARCHAR' THEN json_extract_string(o, '$.id') END AS id,
+    CASE WHEN json_type(o, '$.link_id') = 'VARCHAR' THEN json_extract_string(o, '$.link_id') END AS link_id,
+    CASE WHEN json_type(o, '$.parent_id') = 'VARCHAR' THEN json_extract_string(o, '$.parent_id') END AS parent_id,
+    CASE WHEN json_type(o, '$.author') = 'VARCHAR' THEN json_extract_string(o, '$.author') END AS author,
+    CASE WHEN json_type(o, '$.body') = 'VARCHAR' THEN json_extract_string(o, '$.body') END AS body,
+    CASE WHEN json_type(o, '$.created_utc') IN ('UBIGINT', 'BIGINT')
+         THEN TRY_CAST(json_extract(o, '$.created_utc') AS BIGINT) END AS created_utc,
+    CASE WHEN json_type(o, '$.retrieved_on') IN ('UBIGINT', 'BIGINT')
+         THEN TRY_CAST(json_extract(o, '$.retrieved_on') AS BIGINT) END AS retrieved_on,
+    CASE WHEN json_type(o, '$.score') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(o, '$.score') AS BIGINT)
+         WHEN json_type(o, '$.score') = 'VARCHAR' AND regexp_full_match(json_extract_string(o, '$.score'), '-?[0-9]+')
+         THEN TRY_CAST(json_extract_string(o, '$.score') AS BIGINT) END AS score,
+    CASE WHEN json_type(o, '$.author_flair_text') = 'VARCHAR'
+         THEN json_extract_string(o, '$.author_flair_text') END AS author_flair_text,
+    CASE WHEN json_type(o, '$.forum') = 'VARCHAR' THEN json_extract_string(o, '$.forum') END AS forum,
+    CASE WHEN json_type(o, '$.edited') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(o, '$.edited') AS BIGINT)
+         WHEN json_type(o, '$.edited') = 'DOUBLE'
+         THEN TRY_CAST(trunc(CAST(json_extract(o, '$.edited') AS DOUBLE)) AS BIGINT) END AS edited,
+    CASE WHEN json_type(o, '$.stickied') = 'BOOLEAN' THEN CAST(json_extract(o, '$.stickied') AS BOOLEAN) END AS stickied
+  FROM j),
+parsed AS (
+  SELECT *, CASE WHEN line IS NULL OR regexp_full_match(line, '""" + _WHITE + r"""') THEN 'empty'
+                 WHEN o IS NULL THEN 'not_json'
+                 WHEN id IS NULL OR id = '' THEN 'no_id'
+                 WHEN created_utc IS NULL OR retrieved_on IS NULL THEN 'bad_time'
+                 ELSE 'ok' END AS reason
+  FROM typed),
+records AS (
+  SELECT feed_offset, received_at, id, link_id, parent_id, author, body, created_utc, retrieved_on, score,
+         author_flair_text, forum, edited, stickied
+  FROM parsed WHERE reason = 'ok'),
+merged AS (
+  SELECT id, link_id, author, body, created_utc, retrieved_on, score, author_flair_text, forum, origin FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC, src DESC, off DESC) AS rn FROM (
+      SELECT id, link_id, author, body, created_utc, retrieved_on, score, author_flair_text, forum,
+             'snapshot' AS origin, 0 AS src, -1 AS off FROM forum_comments
+      UNION ALL
+      SELECT id, link_id, author, body, created_utc, retrieved_on, score, author_flair_text, forum,
+             'feed', 1, feed_offset FROM records) c) t
+  WHERE rn = 1)
+"""
+
+PARSE_COMMENT_FEED_SQL = PARSED_FEED_SQL + "SELECT * FROM records"
+FEED_REJECT_REASONS_SQL = PARSED_FEED_SQL + """
+SELECT reason, count(*) AS lines, min(feed_offset) AS first_offset FROM parsed GROUP BY reason"""
+MERGE_COMMENT_FEED_SQL = PARSED_FEED_SQL + "SELECT * FROM merged"

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadsense.plans import training
+from threadsense.plans import feed_queries, training
 from threadsense.session import fresh_work_dir
 from threadsense.sources import tables
 from threadsense.streaming import feed as streams
@@ -51,3 +51,11 @@ def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     training.train_and_save(spark, data_dir, f"{work}/bundle")
     streams.score_stream(spark, _feed_source(data_dir), work, f"{work}/bundle")
     return streams.current_scores(spark, work)
+
+
+STREAM_HOURLY_ARRIVALS_SQL = feed_queries.PARSED_FEED_SQL + """
+SELECT date_trunc('hour', received_at) AS window_start, count(*) AS lines,
+       count(*) FILTER (WHERE reason = 'ok') AS valid_lines,
+       count(DISTINCT CASE WHEN reason = 'ok' THEN id END) AS distinct_ids,
+       count(*) FILTER (WHERE reason = 'ok' AND created_utc < epoch(received_at) - 86400) AS late_lines
+FROM parsed GROUP BY 1"""

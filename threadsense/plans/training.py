@@ -22,6 +22,7 @@ from threadsense.operators import comments as cm
 from threadsense.operators import model as ml
 from threadsense.operators import rates, sampling
 from threadsense.operators import text as text_ops
+from threadsense.plans import corpus_queries
 from threadsense.session import fresh_work_dir
 from threadsense.sources import stage, tables
 
@@ -304,3 +305,40 @@ SCORED_SCHEMA = T.StructType([
     T.StructField("p_neg", T.DoubleType()), T.StructField("is_pos", T.IntegerType()),
     T.StructField("is_neg", T.IntegerType()),
 ])
+
+
+def _keyed_u_sql(seed: int, key: str) -> str:
+    return f"(('0x' || substr(md5('{seed}:' || {key}), 1, 8))::BIGINT / 4294967296.0)"
+
+
+LABELLED_TERM_BAGS_SQL = corpus_queries.BAGS_SQL + """
+SELECT input_id, labeldem, labelgop, labeldjt, terms FROM labelled_bags"""
+
+FIT_VOCABULARY_SQL = corpus_queries.BAGS_SQL + "SELECT term, doc_freq FROM vocabulary"
+
+CORPUS_TERM_FREQUENCIES_SQL = corpus_queries.BAGS_SQL + """
+SELECT f.term, f.doc_freq, v.term IS NOT NULL AS in_vocabulary
+FROM (SELECT term, count(*) AS doc_freq
+      FROM (SELECT comment_id, unnest(list_distinct(terms)) AS term FROM corpus_bags) t
+      GROUP BY term HAVING count(*) >= 10) f
+LEFT JOIN vocabulary v ON f.term = v.term"""
+
+VECTORIZE_CORPUS_SQL = corpus_queries.BAGS_SQL + """
+SELECT DISTINCT p.comment_id, p.term
+FROM (SELECT comment_id, unnest(terms) AS term FROM corpus_bags) p
+JOIN vocabulary v ON p.term = v.term"""
+
+KEYED_CORPUS_SAMPLE_SQL = f"""
+WITH corpus AS ({corpus_queries.COMMENT_POST_CORPUS_SQL})
+SELECT comment_id, link_id, created_utc, title, author_flair_text, submission_score, comments_score,
+       {_keyed_u_sql(42, 'comment_id')} AS u
+FROM corpus WHERE {_keyed_u_sql(42, 'comment_id')} < 0.2"""
+
+KEYED_LABEL_SPLIT_SQL = corpus_queries.BAGS_SQL + f"""
+SELECT 'positive' AS head, input_id, labeldjt,
+       CASE WHEN {_keyed_u_sql(43, 'input_id')} < 0.5 THEN 'train' ELSE 'test' END AS side
+FROM labelled_bags
+UNION ALL
+SELECT 'negative', input_id, labeldjt,
+       CASE WHEN {_keyed_u_sql(44, 'input_id')} < 0.5 THEN 'train' ELSE 'test' END
+FROM labelled_bags"""
