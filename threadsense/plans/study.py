@@ -8,6 +8,8 @@ as a fresh run (samples, splits and folds are keyed, hence repeatable).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,12 +137,18 @@ def run_study(spark: SparkSession, data_dir: str, work: str, stop_after: str | N
         return log
 
     regions = tables.read_regions(spark, data_dir)
-    for name, (report, order) in _report_tables(scored, regions).items():
+
+    def one_report(item):
+        name, (report, order) = item
         path = f"{work}/reports/{name}"
         reused = stage.latest_version(spark, path) is not None
         if not reused:
             reports.write_report(report, path, order)
-        log.append(("reports", name, reused, None, path))
+        return ("reports", name, reused, None, path)
+
+    # The eight reports are small independent jobs over the stored scores.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        log += list(pool.map(one_report, _report_tables(scored, regions).items()))
     return log
 
 

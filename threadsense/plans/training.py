@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from threadsense.operators import comments as cm
 from threadsense.operators import model as ml
@@ -297,14 +296,6 @@ def corpus_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
         "term", "doc_freq", F.coalesce(F.col("in_vocabulary"), F.lit(False)).alias("in_vocabulary"))
 
 
-SCORED_SCHEMA = T.StructType([
-    T.StructField("comment_id", T.StringType()), T.StructField("link_id", T.StringType()),
-    T.StructField("created_utc", T.LongType()), T.StructField("title", T.StringType()),
-    T.StructField("author_flair_text", T.StringType()), T.StructField("submission_score", T.LongType()),
-    T.StructField("comments_score", T.LongType()), T.StructField("p_pos", T.DoubleType()),
-    T.StructField("p_neg", T.DoubleType()), T.StructField("is_pos", T.IntegerType()),
-    T.StructField("is_neg", T.IntegerType()),
-])
 
 
 def _keyed_u_sql(seed: int, key: str) -> str:

@@ -32,6 +32,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):

@@ -38,9 +38,9 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     reader = spark.readStream.schema(tables.FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    fs, hpath = stage._fs(spark, source)
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
-        return reader.option("pathGlobFilter", hpath.getName()).parquet(str(hpath.getParent()))
+    if stage.is_file(spark, source):
+        folder, name = source.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 
