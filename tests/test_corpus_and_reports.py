@@ -141,3 +141,21 @@ def test_time_zone_days(spark, scored):
         assert rates.rates_by_day(df).first()["date_created"] == datetime.date(2018, 12, 31)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_named_filters_and_exclusions(spark):
+    # Bodies made up for the test.
+    df = spark.createDataFrame([("a /s",), ("&gt; q",), ("fine",), (None,)], "body string")
+    assert [r["body"] for r in cm.drop_sarcasm(df).collect()] == ["&gt; q", "fine"]
+    assert [r["body"] for r in cm.drop_quotes(df).collect()] == ["a /s", "fine"]
+    regions_df = spark.createDataFrame([("Ohio",), ("Puerto Rico",), ("District of Columbia",), (None,)], "state string")
+    assert [r["state"] for r in rates.exclude_regions(regions_df).collect()] == ["Ohio", None]
+
+
+def test_split_rows_keyed_weights(spark):
+    from threadsense.operators import sampling
+    df = spark.range(3000).select(F.col("id").cast("string").alias("k"))
+    parts = sampling.split_rows(df, (0.6, 0.2, 0.2), seed=9, key="k")
+    sets = [{r["k"] for r in p.collect()} for p in parts]
+    assert sum(len(x) for x in sets) == 3000 and len(set().union(*sets)) == 3000
+    assert 1650 < len(sets[0]) < 1950

@@ -38,6 +38,13 @@ def local_date(epoch_seconds: Column | str, tz: str = "UTC") -> Column:
     return utc_date(shifted)
 
 
+def event_date(value: Column | str, tz: str = "UTC", string_input: bool = False) -> Column:
+    """A calendar date from epoch seconds (in ``tz``) or, with ``string_input``, from ``yyyy-MM-dd`` text."""
+    if string_input:
+        return F.to_date(_col(value), "yyyy-MM-dd")
+    return local_date(value, tz)
+
+
 def weekday(epoch_seconds: Column | str, tz: str = "UTC") -> Column:
     """Day of week of epoch seconds, 1 = Sunday to 7 = Saturday."""
     return F.dayofweek(local_date(epoch_seconds, tz))

@@ -64,6 +64,16 @@ def usable_body(body: Column | str = "body", marker: str = "/s", quote: str = "&
     return b.isNotNull() & ~b.contains(marker) & ~b.startswith(quote)
 
 
+def drop_sarcasm(df: DataFrame, col: str = "body", marker: str = "/s") -> DataFrame:
+    """Drop rows whose raw text holds ``marker`` anywhere (case-sensitive); NULL text drops too."""
+    return df.where(~F.col(col).contains(marker))
+
+
+def drop_quotes(df: DataFrame, col: str = "body", prefix: str = "&gt") -> DataFrame:
+    """Drop rows whose raw text starts with ``prefix``; NULL text drops too."""
+    return df.where(~F.col(col).startswith(prefix))
+
+
 def attach_posts(comments: DataFrame, posts: DataFrame, tag: str = "t3_") -> DataFrame:
     """Inner join of comments to their posts on the link id with every ``tag`` removed.
 

@@ -139,6 +139,13 @@ def exclude_dates(df: DataFrame, col: str, dates: list[str] = BAD_DAYS) -> DataF
     return df.where(F.coalesce(~listed, F.lit(True)))
 
 
+def exclude_regions(df: DataFrame, col: str = "state",
+                    regions: tuple[str, ...] = ("District of Columbia", "Puerto Rico")) -> DataFrame:
+    """Remove listed regions from a regional table; NULL regions stay."""
+    listed = F.col(col).isin(*regions)
+    return df.where(F.coalesce(~listed, F.lit(True)))
+
+
 def daily_net_sentiment(scored: DataFrame, bad_days: list[str] = BAD_DAYS) -> DataFrame:
     """Daily rates with row count and net = pos - neg, bad days removed."""
     daily = exclude_dates(rates_by_day(scored, with_count=True), "date_created", bad_days)

@@ -46,3 +46,27 @@ def keyed_split(df: DataFrame, key: str, seed: int, train_fraction: float = 0.5)
 def fold_number(key: str, folds: int, seed: int) -> Column:
     """Fold 0..folds-1 of a row, from its keyed draw."""
     return F.least(F.floor(keys.keyed_uniform(key, seed) * F.lit(folds)).cast("int"), F.lit(folds - 1))
+
+
+def sample_rows(df: DataFrame, fraction: float = 0.2, seed: int = SAMPLE_SEED, key: str | None = None) -> DataFrame:
+    """Bernoulli sample without replacement: keyed (repeatable anywhere) when ``key`` is given,
+    else Spark's seeded ``sample``, which repeats only under the same partitioning."""
+    if key is not None:
+        return df.where(sample_predicate(key, fraction, seed))
+    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def split_rows(df: DataFrame, weights: tuple[float, ...] = (0.5, 0.5), seed: int = SAMPLE_SEED,
+               key: str | None = None) -> list[DataFrame]:
+    """Disjoint parts in proportion to ``weights``: keyed ranges of the draw when ``key`` is
+    given, else Spark's ``randomSplit``."""
+    if key is None:
+        return df.randomSplit(list(weights), seed)
+    total = float(sum(weights))
+    u = keys.keyed_uniform(key, seed)
+    parts, lo = [], 0.0
+    for i, w in enumerate(weights):
+        hi = 1.0 if i == len(weights) - 1 else lo + w / total
+        parts.append(df.where((u >= F.lit(lo)) & (u < F.lit(hi))))
+        lo = hi
+    return parts
