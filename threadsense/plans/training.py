@@ -74,12 +74,26 @@ def training_features(feats: DataFrame) -> DataFrame:
     return sized
 
 
+def vocabulary_and_features(bags: DataFrame, min_df: int = ml.MIN_DF) -> tuple[list[str], DataFrame]:
+    """Fit the vocabulary on all bags and return it with the persisted training features.
+
+    The bags feed both steps, so they are kept while both run: the comment table
+    is scanned and the text cleaned once.
+    """
+    bags = bags.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        vocabulary = ml.collect_vocabulary(ml.fit_vocabulary(bags, "terms", min_df))
+        feats = training_features(ml.vectorizer(vocabulary, "terms", "features").transform(with_targets(bags))
+                                  .select("input_id", "features", "label_pos", "label_neg"))
+    finally:
+        bags.unpersist()
+    return vocabulary, feats
+
+
 def train_model(bags: DataFrame, min_df: int = ml.MIN_DF, reg_params: tuple[float, ...] = (ml.REG_PARAM,),
                 max_iter: int = ml.MAX_ITER, folds: int = ml.FOLDS) -> tuple[ml.SentimentModel, list[HeadReport]]:
     """Fit the vocabulary and both heads with keyed splits and cross-validation."""
-    vocabulary = ml.collect_vocabulary(ml.fit_vocabulary(bags, "terms", min_df))
-    feats = training_features(ml.vectorizer(vocabulary, "terms", "features").transform(with_targets(bags))
-                              .select("input_id", "features", "label_pos", "label_neg"))
+    vocabulary, feats = vocabulary_and_features(bags, min_df)
 
     def one_head(head):
         label = "label_pos" if head == "positive" else "label_neg"
@@ -176,9 +190,7 @@ def keyed_label_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both heads fitted on all labelled rows: a weight per vocabulary term plus the intercept."""
-    bags = labelled_bags(spark, data_dir)
-    vocabulary = ml.collect_vocabulary(ml.fit_vocabulary(bags))
-    feats = training_features(ml.vectorizer(vocabulary).transform(with_targets(bags)))
+    vocabulary, feats = vocabulary_and_features(labelled_bags(spark, data_dir))
     try:
         with ThreadPoolExecutor(max_workers=len(ml.HEADS)) as pool:
             fitted = list(pool.map(lambda lab: ml.fit_head(feats, lab), ["label_pos", "label_neg"]))
@@ -190,9 +202,7 @@ def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per head and fold: rows in the fold and the held-out area under the ROC curve."""
-    bags = labelled_bags(spark, data_dir)
-    vocabulary = ml.collect_vocabulary(ml.fit_vocabulary(bags))
-    feats = training_features(ml.vectorizer(vocabulary).transform(with_targets(bags)))
+    _, feats = vocabulary_and_features(labelled_bags(spark, data_dir))
 
     def one_head(head):
         label = "label_pos" if head == "positive" else "label_neg"
