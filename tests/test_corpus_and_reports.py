@@ -10,6 +10,7 @@ from threadsense.operators import flags, rates
 from threadsense.plans import corpus_queries as cq
 from threadsense.plans import feed_queries as fq
 from threadsense.plans import stream_queries as sq
+from threadsense.plans import study
 from threadsense.plans import training as tr
 
 from .conftest import canon, duck
@@ -34,6 +35,7 @@ CASES = [
     (fq.merge_comment_feed, fq.MERGE_COMMENT_FEED_SQL),
     (sq.stream_merge_feed, fq.MERGE_COMMENT_FEED_SQL),
     (sq.stream_hourly_arrivals, sq.STREAM_HOURLY_ARRIVALS_SQL),
+    (study.ingest_snapshots, study.INGEST_SNAPSHOTS_SQL),
 ]
 
 

@@ -194,3 +194,13 @@ def resume_sentiment_study(spark: SparkSession, data_dir: str) -> DataFrame:
             same = a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
         rows.append((stage_name, item, reused, same))
     return spark.createDataFrame(rows, "stage string, item string, reused boolean, matches_fresh boolean")
+
+
+INGEST_SNAPSHOTS_SQL = """
+SELECT 'forum_comments' AS table_name, count(*) AS rows_read,
+       count(*) FILTER (WHERE link_id IS NOT NULL AND body IS NOT NULL) AS rows_stored,
+       count(*) FILTER (WHERE link_id IS NULL OR body IS NULL) AS rows_rejected
+FROM forum_comments
+UNION ALL SELECT 'forum_posts', count(*), count(*), 0 FROM forum_posts
+UNION ALL SELECT 'comment_labels', count(*), count(*), 0 FROM comment_labels
+"""
