@@ -1,4 +1,4 @@
-"""Corpus queries against their reference SQL, and report goldens on small made-up rows."""
+"""Queries against SQL statements of the same results, and report goldens on small made-up rows."""
 
 import datetime
 
@@ -41,7 +41,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query, sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_matches_sql_statement(spark, data_root, folder, query, sql):
     data_dir = f"{data_root}/{folder}"
     got = canon(query(spark, data_dir).collect())
     want = canon(duck(data_dir).sql(sql).fetchall())

@@ -12,7 +12,7 @@ from threadsense.sources import feed, tables
 WHITE = re.compile(r"^[\t-\r\x1c-\x1f\x85\s   -     　]*$")
 
 
-def reference_parse(line):
+def python_json_parse(line):
     if line is None or WHITE.match(line):
         return "empty", None
     try:
@@ -45,9 +45,9 @@ FIELDS = ["id", "link_id", "parent_id", "author", "body", "created_utc", "retrie
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_parse_matches_reference(spark, data_root, folder):
+def test_parse_matches_python_json(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
-    want = {r["feed_offset"]: reference_parse(r["line"])
+    want = {r["feed_offset"]: python_json_parse(r["line"])
             for r in pq.read_table(f"{data_dir}/comment_feed.parquet").to_pylist()}
     for r in feed.parse_feed(tables.read_feed(spark, data_dir)).collect():
         got = (r["reason"], tuple(r[f] for f in FIELDS) if r["reason"] == "ok" else None)

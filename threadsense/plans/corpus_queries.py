@@ -2,7 +2,7 @@
 
 Every function takes ``(spark, data_dir)`` and returns a lazy DataFrame. The
 ``*_SQL`` constants state the same results in portable SQL over the tables
-(registered as views under their names) and serve as reference answers in
+(registered as views under their names) and state the expected results independently in
 the tests.
 """
 
