@@ -25,6 +25,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from threadsense.functions import keys
 from threadsense.operators import comments as cm
@@ -44,20 +45,30 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(writer, checkpoint: str, trigger: str | None = None) -> StreamingQuery | None:
+    """Start a checkpointed query.
+
+    With no ``trigger`` it processes everything available and returns when done
+    (a batch-style run that resumes from the checkpoint next time); with a
+    processing-time ``trigger`` such as ``"1 minute"`` it keeps running and the
+    query handle is returned.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if trigger:
+        return writer.trigger(processingTime=trigger).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 # --- parsing -------------------------------------------------------------------------
 
 def parse_stream(spark: SparkSession, source: str, out_dir: str,
-                 max_files_per_trigger: int | None = None) -> None:
+                 max_files_per_trigger: int | None = None, trigger: str | None = None) -> StreamingQuery | None:
     """Parse arriving lines; valid records and quarantined lines land in one partitioned sink."""
     parsed = feed.parse_feed(read_feed_stream(spark, source, max_files_per_trigger))
     tagged = parsed.withColumn("status", F.when(F.col("reason") == "ok", "valid").otherwise("quarantine"))
-    _run(tagged.writeStream.format("parquet").option("path", f"{out_dir}/parsed").partitionBy("status"),
-         f"{out_dir}/_checkpoints/parse")
+    return _run(tagged.writeStream.format("parquet").option("path", f"{out_dir}/parsed").partitionBy("status"),
+                f"{out_dir}/_checkpoints/parse", trigger)
 
 
 def parsed_records(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -85,7 +96,8 @@ def compact(spark: SparkSession, snapshot: DataFrame, out_dir: str) -> DataFrame
 # --- hourly arrivals -----------------------------------------------------------------
 
 def hourly_arrivals_stream(spark: SparkSession, source: str, out_dir: str,
-                           max_files_per_trigger: int | None = None) -> None:
+                           max_files_per_trigger: int | None = None,
+                           trigger: str | None = None) -> list[StreamingQuery | None]:
     """Per arrival hour: lines, valid lines and late lines (counts), and distinct valid ids.
 
     The counts are a streaming aggregation over hour windows; each micro-batch
@@ -107,9 +119,12 @@ def hourly_arrivals_stream(spark: SparkSession, source: str, out_dir: str,
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{out_dir}/hour_counts")
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(append_batch), f"{out_dir}/_checkpoints/counts")
+    first = _run(counts.writeStream.outputMode("update").foreachBatch(append_batch),
+                 f"{out_dir}/_checkpoints/counts", trigger)
     pairs = lines.where(F.col("valid") == 1).select("window_start", "id").dropDuplicates(["window_start", "id"])
-    _run(pairs.writeStream.format("parquet").option("path", f"{out_dir}/hour_ids"), f"{out_dir}/_checkpoints/ids")
+    second = _run(pairs.writeStream.format("parquet").option("path", f"{out_dir}/hour_ids"),
+                  f"{out_dir}/_checkpoints/ids", trigger)
+    return [first, second]
 
 
 def hourly_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -130,7 +145,8 @@ LATEST_FIELDS = ["retrieved_on", "feed_offset", "day", "kept", "is_pos", "is_neg
 
 def daily_rates_stream(spark: SparkSession, source: str, out_dir: str,
                        flagger: Callable[[DataFrame], DataFrame],
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None,
+                       trigger: str | None = None) -> StreamingQuery | None:
     """Running daily rates over the newest version of each arriving comment.
 
     ``flagger`` adds ``is_pos`` and ``is_neg`` to records (a model bundle's
@@ -158,7 +174,8 @@ def daily_rates_stream(spark: SparkSession, source: str, out_dir: str,
         batch.select("id", "v.*", F.lit(batch_id).alias("batch_id")) \
              .write.mode("append").parquet(f"{out_dir}/latest_log")
 
-    _run(latest.writeStream.outputMode("update").foreachBatch(append_batch), f"{out_dir}/_checkpoints/daily")
+    return _run(latest.writeStream.outputMode("update").foreachBatch(append_batch),
+                f"{out_dir}/_checkpoints/daily", trigger)
 
 
 def daily_rates(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -173,7 +190,7 @@ def daily_rates(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- scoring -------------------------------------------------------------------------
 
 def score_stream(spark: SparkSession, source: str, out_dir: str, bundle_dir: str,
-                 max_files_per_trigger: int | None = None) -> None:
+                 max_files_per_trigger: int | None = None, trigger: str | None = None) -> StreamingQuery | None:
     """Score each arriving valid record with the saved bundle (loaded once for the run)."""
     model = ml.SentimentModel.load(spark, bundle_dir)
     records = feed.valid_records(feed.parse_feed(read_feed_stream(spark, source, max_files_per_trigger)))
@@ -185,7 +202,8 @@ def score_stream(spark: SparkSession, source: str, out_dir: str, bundle_dir: str
         "id", "feed_offset", "retrieved_on", "created_utc", has_body.alias("has_body"),
         F.when(has_body, F.col("p_pos")).alias("p_pos"), F.when(has_body, F.col("p_neg")).alias("p_neg"),
         F.when(has_body, F.col("is_pos")).alias("is_pos"), F.when(has_body, F.col("is_neg")).alias("is_neg"))
-    _run(out.writeStream.format("parquet").option("path", f"{out_dir}/scored"), f"{out_dir}/_checkpoints/score")
+    return _run(out.writeStream.format("parquet").option("path", f"{out_dir}/scored"),
+                f"{out_dir}/_checkpoints/score", trigger)
 
 
 def current_scores(spark: SparkSession, out_dir: str) -> DataFrame:
