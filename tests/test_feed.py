@@ -86,3 +86,11 @@ def test_merge_tie_breaks_and_idempotence(spark):
     assert got == {"a": ("new", "feed"), "b": ("keep", "snapshot"), "c": ("tie2", "feed"), "d": ("fresh", "feed")}
     again = {r["id"]: (r["body"], r["origin"]) for r in cm.merge_latest(merged, recs).collect()}
     assert again == got
+
+
+def test_each_line_is_parsed_once(spark):
+    # A made-up feed line.
+    df = spark.createDataFrame([(1, '{"id": "a", "created_utc": 1, "retrieved_on": 2}')], "feed_offset long, line string")
+    parsed = feed.parse_feed(df)
+    for part in (feed.valid_records(parsed), feed.rejected_lines(parsed)):
+        assert part._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1

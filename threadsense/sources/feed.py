@@ -87,14 +87,27 @@ def parse_feed(feed: DataFrame, line: str = "line") -> DataFrame:
     return typed.withColumn("reason", reason).drop("__wrapped", "__obj", "__score_text")
 
 
+def _by_reason(parsed: DataFrame, ok: bool) -> DataFrame:
+    """Lines whose reason is (or is not) ``ok``, parsing each line once.
+
+    ``reason`` depends on the whole parse, so a plain filter on it would be
+    moved below the projection that parses the line and repeat the parse inside
+    the filter. The filter is applied to a generated copy of the column
+    instead, which the optimiser cannot move below the generator.
+    """
+    tagged = parsed.select("*", F.explode_outer(F.array(F.col("reason"))).alias("__reason"))
+    keep = F.col("__reason") == "ok" if ok else F.col("__reason") != "ok"
+    return tagged.where(keep).drop("__reason")
+
+
 def valid_records(parsed: DataFrame) -> DataFrame:
     """The typed records of lines whose reason is ``ok``."""
-    return parsed.where(F.col("reason") == "ok").select(*RECORD_COLUMNS)
+    return _by_reason(parsed, True).select(*RECORD_COLUMNS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Unusable lines with their reason, for the quarantine table."""
-    return parsed.where(F.col("reason") != "ok").select("feed_offset", "received_at", "source_file", "line", "reason")
+    return _by_reason(parsed, False).select("feed_offset", "received_at", "source_file", "line", "reason")
 
 
 def reject_reasons(parsed: DataFrame) -> DataFrame:
