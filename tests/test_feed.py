@@ -90,7 +90,8 @@ def test_merge_tie_breaks_and_idempotence(spark):
 
 def test_each_line_is_parsed_once(spark):
     # A made-up feed line.
-    df = spark.createDataFrame([(1, '{"id": "a", "created_utc": 1, "retrieved_on": 2}')], "feed_offset long, line string")
+    df = spark.createDataFrame([(1, None, "f", '{"id": "a", "created_utc": 1, "retrieved_on": 2}')],
+                               "feed_offset long, received_at timestamp, source_file string, line string")
     parsed = feed.parse_feed(df)
     for part in (feed.valid_records(parsed), feed.rejected_lines(parsed)):
         assert part._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
