@@ -88,7 +88,8 @@ def test_tokenizer_runs_once_per_row(spark):
     counted = text_ops.term_document_frequency(bags, "terms", 1)
     for plan_df in (bags, counted):
         plan = plan_df._jdf.queryExecution().optimizedPlan().toString()
-        assert plan.count("regexp_extract_all") == 1
+        # The cleaner lower-cases once; a second copy would mean the text is cleaned twice.
+        assert plan.count("lower(") == 1
 
 
 def test_no_python_in_text_plans(spark):

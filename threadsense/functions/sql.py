@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from threadsense.functions.text import BARE_URL, BRACKET, LINK_TARGET, NOISE, SPACE, TOKEN
+from threadsense.functions.text import BARE_URL, BRACKET, LINK_TARGET, NOISE, SPACE, TOKEN, ngram_pattern
 from threadsense.operators.flags import NEGATIVE_THRESHOLD, POSITIVE_THRESHOLD
 from threadsense.sources import tables
 
@@ -43,26 +43,18 @@ def _tokens_sql(arg: str) -> str:
     return f"regexp_extract_all({cleaned}, {_sql_string(TOKEN)}, 0)"
 
 
-_WORD = "NOT {x} IN (',', '.', '!', '?', ':', ';')"
-
-
-def _grams_sql(tok: str, n: int) -> str:
-    if n == 1:
-        return f"filter({tok}, t -> {_WORD.format(x='t')})"
-    parts = ["t"] + [f"get({tok}, i + {k})" for k in range(1, n)]
-    ok = " AND ".join(_WORD.format(x=p) for p in parts)
-    glue = ", '_', ".join(parts)
-    return f"filter(transform({tok}, (t, i) -> CASE WHEN {ok} THEN concat({glue}) END), g -> g IS NOT NULL)"
+def _grams_sql(gram_text: str, n: int) -> str:
+    return f"regexp_extract_all({gram_text}, {_sql_string(ngram_pattern(n))}, 1)"
 
 
 def register_functions(spark: SparkSession) -> None:
     """Create the study's temporary SQL functions in this session."""
     tok = _tokens_sql("body")
     pad = "CASE WHEN size({g}) = 0 THEN array('') ELSE {g} END"
-    # The token array is bound once to the lambda variable ``tk``; writing the
-    # tokenizer into each n-gram expression would run it once per reference.
-    grams = "concat(" + ", ".join(pad.format(g=_grams_sql("tk", n)) for n in (1, 2, 3)) + ")"
-    bag = f"transform(array({tok}), tk -> {grams})[0]"
+    # The gram text is bound once to the lambda variable ``gt``; writing the
+    # tokenizer into each n-gram expression would run it once per use.
+    grams = "concat(" + ", ".join(pad.format(g=_grams_sql("gt", n)) for n in (1, 2, 3)) + ")"
+    bag = f"transform(array(array_join({tok}, '_')), gt -> {grams})[0]"
     states = ", ".join(_sql_string(s) for s in US_STATES)
     statements = [
         f"CREATE OR REPLACE TEMPORARY FUNCTION sanitize(body STRING) RETURNS ARRAY<STRING> RETURN {bag}",

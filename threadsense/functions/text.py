@@ -41,6 +41,8 @@ PUNCTUATION = [",", ".", "!", "?", ":", ";"]
 NOISE = r"[^\p{L},.!?:; ]"
 # A token: a run of letters, or one punctuation mark.
 TOKEN = r"\p{L}+|[,.!?:;]"
+# Joins tokens when n-grams are read from text; the cleaner never leaves one in a token.
+GRAM_SEPARATOR = "_"
 
 
 def _col(c: Column | str) -> Column:
@@ -78,36 +80,44 @@ def tokenize(folded: Column | str) -> Column:
     return F.regexp_extract_all(_col(folded), F.lit(TOKEN), 0)
 
 
-def is_word(token: Column) -> Column:
-    """True for a word token, false for a punctuation token, NULL past the array end."""
-    return ~token.isin(*PUNCTUATION)
-
-
 def parsed_text(tokens: Column | str) -> Column:
     """All tokens, punctuation included, joined by single spaces."""
     return F.array_join(_col(tokens), " ")
 
 
-def ngrams(tokens: Column | str, n: int) -> Column:
-    """Adjacent word n-grams joined by ``_``, never spanning punctuation.
+def gram_text(tokens: Column | str) -> Column:
+    """Tokens joined by ``_``, the form n-grams are read from.
+
+    The cleaner deletes every ``_`` from the text, so the separator never
+    occurs inside a token.
+    """
+    return F.array_join(_col(tokens), GRAM_SEPARATOR)
+
 
-    ``tokens`` should be a column reference (a projected token array), so the
-    tokenizer is evaluated once per row rather than once per reference.
+def ngram_pattern(n: int) -> str:
+    """A regular expression whose group 1 is each run of ``n`` adjacent words in gram text.
+
+    The match is zero-width (a look-ahead at every token start), so overlapping
+    n-grams are all found; a punctuation token breaks the run.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    arr = _col(tokens)
-    if n == 1:
-        return F.filter(arr, is_word)
+    words = r"\p{L}+" + r"(?:_\p{L}+)" * (n - 1)
+    return rf"(?<![^_])(?=({words})(?![^_]))"
+
+
+def ngrams_from_gram_text(text: Column | str, n: int) -> Column:
+    """Adjacent word n-grams, in order, from gram text (tokens joined by ``_``)."""
+    return F.regexp_extract_all(_col(text), F.lit(ngram_pattern(n)), 1)
 
-    def gram(token: Column, i: Column) -> Column:
-        parts = [token] + [F.get(arr, i + k) for k in range(1, n)]
-        ok = is_word(parts[0])
-        for part in parts[1:]:
-            ok = ok & is_word(part)
-        return F.when(ok, F.concat_ws("_", *parts))
 
-    return F.filter(F.transform(arr, gram), lambda g: g.isNotNull())
+def ngrams(tokens: Column | str, n: int) -> Column:
+    """Adjacent word n-grams joined by ``_``, never spanning punctuation, from a token array.
+
+    Prefer projecting ``gram_text`` once and calling ``ngrams_from_gram_text``
+    per order when several orders are needed.
+    """
+    return ngrams_from_gram_text(gram_text(tokens), n)
 
 
 def joined(grams: Column) -> Column:
@@ -134,5 +144,5 @@ def term_bag_expr(text: Column | str, pad: bool = True) -> Column:
     Convenient for SQL functions; in DataFrame code prefer
     ``operators.text.with_term_bag``, which projects the token array once.
     """
-    toks = tokenize(clean(text))
-    return term_bag_from_grams(ngrams(toks, 1), ngrams(toks, 2), ngrams(toks, 3), pad)
+    grams = gram_text(tokenize(clean(text)))
+    return term_bag_from_grams(*[ngrams_from_gram_text(grams, n) for n in (1, 2, 3)], pad)

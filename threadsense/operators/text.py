@@ -1,8 +1,8 @@
 """Text cleaning as DataFrame steps.
 
-The token array is projected as a column of its own before any n-gram is
-formed, so the regular-expression work runs once per row even though each
-n-gram order reads the tokens several times.
+The cleaned tokens are projected once (as an array, or joined by ``_`` as the
+gram text) before any n-gram is formed, so the cleaning work runs once per row
+even though every n-gram order reads the tokens.
 """
 
 from __future__ import annotations
@@ -20,11 +20,13 @@ def with_tokens(df: DataFrame, col: str = "body", out: str = "tokens") -> DataFr
 
 def with_grams(df: DataFrame, tokens: str = "tokens", prefix: str = "") -> DataFrame:
     """Add ``unigrams``, ``bigrams`` and ``trigrams`` arrays from a token column."""
-    return df.select(
-        "*",
-        tx.ngrams(tokens, 1).alias(f"{prefix}unigrams"),
-        tx.ngrams(tokens, 2).alias(f"{prefix}bigrams"),
-        tx.ngrams(tokens, 3).alias(f"{prefix}trigrams"),
+    gt = f"__{prefix}gram_text"
+    staged = df.withColumn(gt, tx.gram_text(tokens))
+    return staged.select(
+        *df.columns,
+        tx.ngrams_from_gram_text(gt, 1).alias(f"{prefix}unigrams"),
+        tx.ngrams_from_gram_text(gt, 2).alias(f"{prefix}bigrams"),
+        tx.ngrams_from_gram_text(gt, 3).alias(f"{prefix}trigrams"),
     )
 
 
@@ -36,28 +38,27 @@ def with_term_bag(df: DataFrame, col: str = "body", out: str = "terms",
     the empty string is itself a term marking rows without, say, a trigram.
     The raw text column is dropped unless ``keep_text``.
     """
-    tok = f"__{out}_tokens"
+    gt = f"__{out}_gram_text"
     g = [f"__{out}_g{n}" for n in (1, 2, 3)]
-    staged = with_tokens(df, col, tok)
+    staged = df.withColumn(gt, tx.gram_text(tx.tokenize(tx.clean(col))))
     # Each gram list is projected once: padding reads it twice (its size and
     # its value), and the optimiser keeps a projected column rather than
     # repeating an expensive expression.
-    grams = staged.select("*", *[tx.ngrams(tok, n).alias(g[n - 1]) for n in (1, 2, 3)])
+    grams = staged.select("*", *[tx.ngrams_from_gram_text(gt, n).alias(g[n - 1]) for n in (1, 2, 3)])
     bag = grams.withColumn(out, tx.term_bag_from_grams(F.col(g[0]), F.col(g[1]), F.col(g[2]), pad_empty))
-    bag = bag.drop(tok, *g)
+    bag = bag.drop(gt, *g)
     return bag if keep_text or col == out else bag.drop(col)
 
 
 def sanitize(df: DataFrame, col: str = "body") -> DataFrame:
     """The whole cleaner: adds ``parsed_text``, ``unigrams``, ``bigrams``, ``trigrams`` strings."""
-    tok = "__sanitize_tokens"
-    staged = with_tokens(df, col, tok)
+    tok, gt = "__sanitize_tokens", "__sanitize_gram_text"
+    staged = with_tokens(df, col, tok).withColumn(gt, tx.gram_text(tok))
     return staged.select(
         *[c for c in df.columns],
         tx.parsed_text(tok).alias("parsed_text"),
-        tx.joined(tx.ngrams(tok, 1)).alias("unigrams"),
-        tx.joined(tx.ngrams(tok, 2)).alias("bigrams"),
-        tx.joined(tx.ngrams(tok, 3)).alias("trigrams"),
+        *[tx.joined(tx.ngrams_from_gram_text(gt, n)).alias(name)
+          for n, name in ((1, "unigrams"), (2, "bigrams"), (3, "trigrams"))],
     )
 
 

@@ -134,8 +134,9 @@ def parsed_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _grams(spark: SparkSession, data_dir: str, n: int) -> DataFrame:
-    toks = text_ops.with_tokens(_latest_bodies(spark, data_dir), "body", "tokens")
-    return toks.select("id", tx.ngrams("tokens", n).alias("grams"))
+    bodies = _latest_bodies(spark, data_dir)
+    text = bodies.withColumn("gram_text", tx.gram_text(tx.tokenize(tx.clean("body"))))
+    return text.select("id", tx.ngrams_from_gram_text("gram_text", n).alias("grams"))
 
 
 def unigrams(spark: SparkSession, data_dir: str) -> DataFrame:
