@@ -44,14 +44,19 @@ def ingest(spark: SparkSession, data_dir: str, work: str) -> dict[str, tuple[Dat
     comments = tables.read_comments(spark, data_dir)
     tagged = comments.withColumn("reject_reason", reject_reason()).withColumn(
         "status", F.when(F.col("reject_reason").isNull(), F.lit("stored")).otherwise(F.lit("rejected")))
-    out = {}
-    out["forum_comments"] = stage.materialize(spark, f"{work}/stage/forum_comments", lambda: tagged,
-                                              partition_by=["status"])
-    out["forum_posts"] = stage.materialize(spark, f"{work}/stage/forum_posts",
-                                           lambda: tables.read_posts(spark, data_dir))
-    out["comment_labels"] = stage.materialize(spark, f"{work}/stage/comment_labels",
-                                              lambda: tables.read_labels(spark, data_dir))
-    return out
+    jobs = {
+        "forum_comments": (lambda: tagged, ["status"]),
+        "forum_posts": (lambda: tables.read_posts(spark, data_dir), None),
+        "comment_labels": (lambda: tables.read_labels(spark, data_dir), None),
+    }
+
+    def one(name):
+        build, partition_by = jobs[name]
+        return stage.materialize(spark, f"{work}/stage/{name}", build, partition_by=partition_by)
+
+    # The three snapshots are independent writes.
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        return dict(zip(jobs, pool.map(one, jobs)))
 
 
 def stored_comments(staged: DataFrame) -> DataFrame:
@@ -156,15 +161,19 @@ STUDY_LOG_SCHEMA = "stage string, item string, reused boolean, rows bigint, path
 
 
 def _with_rows(spark: SparkSession, log: list[tuple]) -> DataFrame:
-    out = []
-    for stage_name, item, reused, _, path in log:
+    """The run log with the stored row count of each stage (vocabulary size for the model)."""
+    def one(entry):
+        stage_name, item, reused, _, path = entry
         if stage_name == "model":
             rows = len(ml.SentimentModel.load(spark, path).vocabulary)
         else:
             fmt = "csv" if stage_name == "reports" else "parquet"
             opts = {"header": "true"} if fmt == "csv" else {}
             rows = stage.read_latest(spark, path, fmt, **opts).count()
-        out.append((stage_name, item, reused, rows, path))
+        return (stage_name, item, reused, rows, path)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        out = list(pool.map(one, log))
     return spark.createDataFrame(out, STUDY_LOG_SCHEMA)
 
 
