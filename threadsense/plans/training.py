@@ -290,10 +290,12 @@ def keyed_corpus_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vectorize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """(comment_id, term) for each training-vocabulary term present in a corpus comment."""
-    vocab = ml.fit_vocabulary(labelled_bags(spark, data_dir)).cache()
-    size = vocab.count()
+    # The vocabulary is stored as a small table: reading it back gives its exact
+    # size for the broadcast check without keeping anything cached.
+    path = f"{fresh_work_dir(spark, 'vocabulary')}/vocabulary"
+    vocab, _ = stage.materialize(spark, path, lambda: ml.fit_vocabulary(labelled_bags(spark, data_dir)))
     bags = text_ops.with_term_bag(full_corpus(spark, data_dir), "body", "terms")
-    return ml.presence_pairs(bags, vocab, "comment_id", "terms", size)
+    return ml.presence_pairs(bags, vocab, "comment_id", "terms", vocab.count())
 
 
 def corpus_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
