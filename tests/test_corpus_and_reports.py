@@ -57,6 +57,7 @@ def test_text_filters(spark):
 
 
 def test_post_key_join_and_orphans(spark):
+    # Made-up comments and posts.
     comments = spark.createDataFrame(
         [("c1", "t3_p1", "ok"), ("c2", "t3_t3_p1", "ok"), ("c3", "t3_zz", "ok"), ("c4", None, "ok")],
         "id string, link_id string, body string").withColumn("score", F.lit(1).cast("long"))
@@ -67,7 +68,7 @@ def test_post_key_join_and_orphans(spark):
 
 @pytest.fixture
 def scored(spark):
-    # Flags and reports worked out by hand; row c2 sits exactly on both thresholds.
+    # Made-up scored rows whose flags and reports were worked out by hand; c2 sits exactly on both thresholds.
     rows = [
         ("c1", 1546128000, "A", "Texas", 10, 1, 0.9, 0.1),
         ("c2", 1546214399, "A", "Texas", 10, 1, 0.2, 0.25),

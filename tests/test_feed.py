@@ -70,6 +70,7 @@ def test_odd_lines(spark):
 
 
 def test_merge_tie_breaks_and_idempotence(spark):
+    # Made-up snapshot rows and feed records covering each tie-break.
     snap = spark.createDataFrame(
         [("a", "t3_p", "u", "old", 1, 10, 1, None, "f"), ("a", "t3_p", "u", "old", 1, 10, 1, None, "f"),
          ("b", "t3_p", "u", "keep", 1, 50, 1, None, "f"), ("c", "t3_p", "u", "snap", 1, 20, 1, None, "f")],
