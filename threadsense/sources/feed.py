@@ -38,14 +38,6 @@ def _type(obj: Column, name: str) -> Column:
     return F.schema_of_variant(_field(obj, name))
 
 
-def _string(obj: Column, name: str) -> Column:
-    return F.when(_type(obj, name) == "STRING", F.try_variant_get(obj, f"$.{name}", "string"))
-
-
-def _integer(obj: Column, name: str) -> Column:
-    return F.when(_type(obj, name).isin(*INTEGER_TYPES), F.try_variant_get(obj, f"$.{name}", "bigint"))
-
-
 def _is_number(type_name: Column) -> Column:
     return type_name.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | type_name.startswith("DECIMAL")
 
@@ -60,31 +52,33 @@ def parse_feed(feed: DataFrame, line: str = "line") -> DataFrame:
     first = F.try_variant_get(w, "$[0]", "variant")
     staged = staged.withColumn("__obj", F.when(single & F.schema_of_variant(first).startswith("OBJECT"), first))
     obj = F.col("__obj")
-
-    score_type = _type(obj, "score")
-    score_text = F.when(score_type == "STRING", F.try_variant_get(obj, "$.score", "string"))
-    edited_type = _type(obj, "edited")
-    fields = [_string(obj, f).alias(f) for f in STRING_FIELDS] + [
-        _integer(obj, "created_utc").alias("created_utc"),
-        _integer(obj, "retrieved_on").alias("retrieved_on"),
-        score_text.alias("__score_text"),
-        F.when(edited_type.isNotNull() & _is_number(edited_type),
-               F.try_variant_get(obj, "$.edited", "bigint")).alias("edited"),
-        F.when(_type(obj, "stickied") == "BOOLEAN",
-               F.try_variant_get(obj, "$.stickied", "boolean")).alias("stickied"),
+    # The JSON type of every field is read once and kept as a column.
+    typed_fields = STRING_FIELDS + ["created_utc", "retrieved_on", "score", "edited", "stickied"]
+    staged = staged.select("*", *[_type(obj, f).alias(f"__t_{f}") for f in typed_fields])
+
+    def t(name: str) -> Column:
+        return F.col(f"__t_{name}")
+
+    def get(name: str, type_name: str) -> Column:
+        return F.try_variant_get(obj, f"$.{name}", type_name)
+
+    score_text = F.when(t("score") == "STRING", get("score", "string"))
+    fields = [F.when(t(f) == "STRING", get(f, "string")).alias(f) for f in STRING_FIELDS] + [
+        F.when(t("created_utc").isin(*INTEGER_TYPES), get("created_utc", "bigint")).alias("created_utc"),
+        F.when(t("retrieved_on").isin(*INTEGER_TYPES), get("retrieved_on", "bigint")).alias("retrieved_on"),
+        F.when(t("score").isin(*INTEGER_TYPES), get("score", "bigint"))
+         .when(score_text.rlike(NUMBER_PATTERN), score_text.try_cast("bigint")).alias("score"),
+        F.when(_is_number(t("edited")), get("edited", "bigint")).alias("edited"),
+        F.when(t("stickied") == "BOOLEAN", get("stickied", "boolean")).alias("stickied"),
     ]
-    typed = staged.select("*", *fields) \
-                  .withColumn("score", F.when(score_type.isin(*INTEGER_TYPES),
-                                              F.try_variant_get(obj, "$.score", "bigint"))
-                                        .when((score_type == "STRING") & F.col("__score_text").rlike(NUMBER_PATTERN),
-                                              F.col("__score_text").try_cast("bigint")))
+    typed = staged.select(*feed.columns, "__obj", *fields)
     blank = text.isNull() | (F.regexp_replace(text, SPACE, "") == "")
     reason = (F.when(blank, F.lit("empty"))
                .when(obj.isNull(), F.lit("not_json"))
                .when(F.col("id").isNull() | (F.col("id") == ""), F.lit("no_id"))
                .when(F.col("created_utc").isNull() | F.col("retrieved_on").isNull(), F.lit("bad_time"))
                .otherwise(F.lit("ok")))
-    return typed.withColumn("reason", reason).drop("__wrapped", "__obj", "__score_text")
+    return typed.withColumn("reason", reason).drop("__obj")
 
 
 def _by_reason(parsed: DataFrame, ok: bool) -> DataFrame:
