@@ -107,3 +107,15 @@ def test_sql_functions_match_dataframe(spark, data_root):
     via_sql = {r["comment_id"]: r["terms"] for r in sqlf.sql_functions(spark, data_dir).collect()}
     via_df = {r["id"]: r["terms"] for r in corpus_queries.term_bags(spark, data_dir).collect()}
     assert via_sql and all(via_df[k] == v for k, v in via_sql.items())
+
+
+def test_sql_scalar_functions(spark):
+    sqlf.register_functions(spark)
+    r = spark.sql("""SELECT positive_flag(0.2) AS a, positive_flag(0.21) AS b, negative_flag(0.25) AS c,
+                            negative_flag(0.26) AS d, check_state('Texas') AS e, check_state('texas') AS f,
+                            check_state(NULL) AS g, check_state('District of Columbia') AS h,
+                            check_state('Puerto Rico') AS i, post_key('t3_t3_abc') AS j,
+                            clean_text('Hello, World!') AS k, sanitize('hi there') AS l""").first()
+    assert (r["a"], r["b"], r["c"], r["d"]) == (0, 1, 0, 1)
+    assert (r["e"], r["f"], r["g"], r["h"], r["i"]) == (True, False, False, True, False)
+    assert r["j"] == "abc" and r["k"] == "hello , world !" and r["l"] == ["hi", "there", "hi_there", ""]
