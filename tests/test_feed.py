@@ -5,6 +5,8 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from threadsense.operators import comments as cm
 from threadsense.sources import feed, tables
@@ -96,3 +98,28 @@ def test_each_line_is_parsed_once(spark):
     parsed = feed.parse_feed(df)
     for part in (feed.valid_records(parsed), feed.rejected_lines(parsed)):
         assert part._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
+# Made-up feed objects with every field drawn from the types seen in dirty feeds.
+_values = st.one_of(st.none(), st.booleans(), st.integers(-10**12, 10**12),
+                    st.floats(allow_nan=False, allow_infinity=False, width=32), st.text(max_size=6),
+                    st.sampled_from(["None", "-42", "17", "", " 5"]))
+_objects = st.fixed_dictionaries({}, optional={k: _values for k in
+                                               ["id", "created_utc", "retrieved_on", "score", "edited",
+                                                "stickied", "body", "author", "link_id"]})
+
+
+def _line(draw_obj, junk):
+    text = json.dumps(draw_obj)
+    return {0: text, 1: text + " x", 2: text[:-1], 3: "  ", 4: json.dumps([draw_obj])}[junk]
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(_objects, st.sampled_from([0, 0, 0, 1, 2, 3, 4])), min_size=1, max_size=40))
+def test_parse_property(spark, items):
+    lines = [_line(obj, junk) for obj, junk in items]
+    df = spark.createDataFrame([(i, None, "f", ln) for i, ln in enumerate(lines)],
+                               "feed_offset long, received_at timestamp, source_file string, line string")
+    for r in feed.parse_feed(df).collect():
+        got = (r["reason"], tuple(r[f] for f in FIELDS) if r["reason"] == "ok" else None)
+        assert got == python_json_parse(lines[r["feed_offset"]]), lines[r["feed_offset"]]
