@@ -119,3 +119,15 @@ def test_sql_scalar_functions(spark):
     assert (r["a"], r["b"], r["c"], r["d"]) == (0, 1, 0, 1)
     assert (r["e"], r["f"], r["g"], r["h"], r["i"]) == (True, False, False, True, False)
     assert r["j"] == "abc" and r["k"] == "hello , world !" and r["l"] == ["hi", "there", "hi_there", ""]
+
+
+def test_sample_filters_before_deduplication(spark, data_root):
+    plan = training.sampled_corpus(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.split("\n")
+    first_aggregate = next(i for i, ln in enumerate(lines) if "Aggregate" in ln)
+    sample_filter = next(i for i, ln in enumerate(lines) if "Filter" in ln and "md5" in ln)
+    assert sample_filter > first_aggregate  # deeper in the tree: applied before the aggregate
+    physical = training.sampled_corpus(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    scan = next(ln for ln in physical.split("\n") if "FileScan" in ln and "forum_comments" in ln)
+    read_schema = scan[scan.index("ReadSchema"):]
+    assert "parent_id" not in read_schema and "distinguished" not in read_schema
