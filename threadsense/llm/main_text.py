@@ -36,6 +36,7 @@ AROUND_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb",
                 "cookies", "disclaimer", "disqus", "footer", "header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation",
                 "newsletter", "notice", "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social",
                 "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+SURROUNDINGS = 3.0
 FEATURES = ("within_around", "article", "within_article", "links", "letters", "density", "stops", "depth", "place", "siblings", "alike", "children")
 
 
@@ -122,7 +123,7 @@ def describe(elements: list[Element]) -> np.ndarray:
         for k, child in enumerate(e.children):
             places[id(child)] = k, len(e.children), kinds[child.tag]
         within[id(e)] = e.article or bool(e.parent and within[id(e.parent)])
-        around[id(e)] = e.around or bool(e.parent and around[id(e.parent)])
+        around[id(e)] = e.around or bool(e.parent and around[id(e.parent)]) and not e.article
         place, siblings, alike = places[id(e)]
         rows.append((around[id(e)], e.article, within[id(e)], e.linked / max(1, e.letters), e.letters / total, min(e.letters / e.tags, 2000),
                      e.stops / max(1, e.letters), min(e.depth, 20), place / siblings, min(siblings, 50), alike / siblings,
@@ -210,8 +211,9 @@ def margins(trees: list[tuple[float, list]], rows: np.ndarray) -> np.ndarray:
 def main_text(html: str, trees: list[tuple[float, list]]) -> str:
     page = PageReader(html)
     elements = page.elements
-    # Without a model, what the markup says decides.
-    values = margins(trees, describe(elements)) if trees else np.array([-1.0 if e.around else 1.0 for e in elements])
+    # Markup that names what surrounds an article outweighs the trees; without any trees, it decides alone.
+    rows = describe(elements)
+    values = (margins(trees, rows) if trees else np.ones(len(rows))) - SURROUNDINGS * rows[:, 0]
     gain = {id(e): v for e, v in zip(elements, values, strict=True)}
     for e in reversed(elements[1:]):  # children come after their parents
         gain[id(e.parent)] += max(0.0, gain[id(e)])
