@@ -6,12 +6,11 @@ pairs. For the pairs, the order is cut into fragments, the common n-grams are
 counted fragment by fragment, and the counts are summed for each pair.
 
 Groups of near copies are not expanded into all pairs. Texts that share an
-n-gram are compared with one of them, their hub. If two of them are similar but
-not both similar to the hub, then both differ from the hub in some of the same
-n-grams (else the hub would lie between them and be similar to both). So the
-next round looks for common differences from the hub, and so on until a round
-finds no new link. Only a link between two texts that no hub of any round is
-similar to, in a group where that round finds no other link, could stay unseen.
+n-gram are compared with one of them, their hub. Two texts of about the hub's
+length that are similar to each other, but not both to the hub, have n-grams in
+common that the hub lacks. So the next round looks for these, leaves out pairs
+that links already join, and so on until a round finds no new link. What could
+stay unseen is a link between two texts that both are the hub cut short.
 """
 
 from __future__ import annotations
@@ -92,27 +91,35 @@ def _hub_pairs(entries: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs with ``linked`` and ``apart``, the n-grams that only one of the two has."""
+    """Pairs with ``linked`` and ``new``, the member's n-grams that the hub lacks."""
     members = sets.select(F.col("code").alias("member"), F.col("size").alias("member_size"), "fragment", F.col("grams").alias("member_grams"))
     hubs = sets.select(F.col("code").alias("hub"), F.col("size").alias("hub_size"), "fragment", F.col("grams").alias("hub_grams"))
     parts = (pairs.join(members, "member").join(hubs, ["hub", "fragment"])
              .select("hub", "member", "hub_size", "member_size",
                      F.size(F.array_intersect("hub_grams", "member_grams")).alias("common"),
-                     F.concat(F.array_except("hub_grams", "member_grams"), F.array_except("member_grams", "hub_grams")).alias("apart")))
+                     F.array_except("member_grams", "hub_grams").alias("new")))
     sums = parts.groupBy("hub", "member", "hub_size", "member_size").agg(
-        F.sum("common").alias("common"), F.flatten(F.collect_list("apart")).alias("apart"))
+        F.sum("common").alias("common"), F.flatten(F.collect_list("new")).alias("new"))
     union = F.col("hub_size") + F.col("member_size") - F.col("common")
-    return sums.select("hub", "member", F.col("member_size").alias("size"), (F.col("common") * 100 >= union * percent).alias("linked"), "apart")
+    return sums.select("hub", "member", F.col("member_size").alias("size"), (F.col("common") * 100 >= union * percent).alias("linked"), "new")
 
 
 def _differences(compared: DataFrame, percent: int) -> DataFrame:
-    """What the members of each hub differ in, for hubs with several members that are not all linked."""
+    """The new n-grams of each hub's members, for hubs with several members that are not all linked."""
     unsettled = compared.groupBy("hub").agg(F.count("*").alias("n"), F.min("linked").alias("all")).where("n > 1 and not `all`").select("hub")
-    # Similar sets differ in at most this many n-grams; the rest of what sets them apart from the hub is the same.
-    most = F.floor(F.col("size") * (100 - percent) / percent)
-    return (compared.join(unsettled, "hub").where(F.size("apart") > 0)
+    # A similar set lacks at most this many of a set's n-grams and so shares the other new ones.
+    most = F.floor(F.col("size") * (100 - percent) / 100)
+    return (compared.join(unsettled, "hub").where(F.size("new") > 0)
             .select(F.col("hub").alias("space"), F.col("member").alias("code"),
-                    F.greatest(F.lit(1).cast("long"), F.size("apart") - most).alias("least"), F.explode("apart").alias("key")))
+                    F.greatest(F.lit(1).cast("long"), F.size("new") - most).alias("least"), F.explode("new").alias("key")))
+
+
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs that are not in one component yet."""
+    for side in ("hub", "member"):
+        own = roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
+        pairs = pairs.join(own, side, "left").withColumn(f"{side}_root", F.coalesce(f"{side}_root", side))
+    return pairs.where("hub_root <> member_root").select("hub", "member")
 
 
 def near_copy_components(df: DataFrame, percent: int = 80, n: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -136,22 +143,23 @@ def near_copy_components(df: DataFrame, percent: int = 80, n: int = 5, id_column
     chosen = docs.join(classes.join(wanted, "code").select("id").distinct(), "id")
     sets = stored(_fragments(chosen, n).dropDuplicates(["code", "fragment"]), "fragments")
 
-    links = None
-    while not pairs.isEmpty():
+    # Among these, whole sets tell more than first n-grams: a text whose n-grams are too often its own has no partner.
+    least = F.ceil(F.col("size") * percent / 100)
+    pairs = stored(_hub_pairs(sets.select(F.lit(0).cast("long").alias("space"), "code", least.alias("least"), F.explode("grams").alias("key"))), "pairs")
+    links = roots = None
+    while True:
         compared = stored(_compare(pairs, sets, percent), "compared")
         found = compared.where("linked").select(F.col("hub").alias("a"), F.col("member").alias("b"))
-        new = found if links is None else found.join(links, ["a", "b"], "left_anti")
-        if new.isEmpty():
+        if found.isEmpty():
             break
-        links = stored(new if links is None else links.unionAll(new), "links")
-        pairs = stored(_hub_pairs(_differences(compared, percent)), "pairs")
-    if links is None:
-        joined = classes.select("code", F.col("id").alias("component_id"))
-    else:
-        roots = connected_components(links).withColumnRenamed("node", "code")
-        own = classes.join(roots, "code", "left").withColumn("root", F.coalesce("root", "code"))
-        least = own.groupBy("root").agg(F.min("id").alias("component_id"))
-        joined = own.join(least, "root").select("code", "component_id")
+        links = found if links is None else links.unionAll(found)
+        roots = stored(connected_components(links), "components")
+        pairs = stored(_apart(_hub_pairs(_differences(compared, percent)), roots), "pairs")
+    own = classes.withColumn("root", F.col("code"))
+    if roots is not None:
+        own = classes.join(roots.withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("root", "code"))
+    least = own.groupBy("root").agg(F.min("id").alias("component_id"))
+    joined = own.join(least, "root").select("code", "component_id")
     # Equal sets may be a third of all rows: join them on their code and the skewed side is split.
     return rows.select("id", "code", "size").join(joined, "code", "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
