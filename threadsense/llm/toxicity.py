@@ -75,9 +75,10 @@ def fit(examples: DataFrame, max_rows: int = 20_000, passes: int = 3) -> dict[in
     def run(batches):
         hasher, rows = WordHasher(PUNCTUATION), []
         for batch in small_batches(batches, "text"):
-            for at, order, label in zip(text_features(as_bytes(batch.column("text")), hasher), batch.column("order").to_pylist(),
-                                        batch.column("label").to_pylist(), strict=True):
-                rows.append((order, label, np.unique(at)))
+            own = [np.unique(at) for at in text_features(as_bytes(batch.column("text")), hasher)]
+            ends, held = np.cumsum([len(at) for at in own]), np.concatenate(own)  # one array to keep, not one for each text
+            rows += [(order, label, held[end - len(at):end]) for order, label, at, end in zip(
+                batch.column("order").to_pylist(), batch.column("label").to_pylist(), own, ends, strict=True)]
         rows.sort(key=lambda r: r[:2])
         model = Ftrl()
         for _ in range(passes):

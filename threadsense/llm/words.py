@@ -1,8 +1,8 @@
 """Hash the words of many texts at once with numpy.
 
-Texts are UTF-8 bytes. A words's hash depends on its bytes alone, so equal words
+Texts are UTF-8 bytes. A word's hash depends on its bytes alone, so equal words
 have equal hashes in every task, and n-grams are mixed from the hashes of their
-words. Work arrays hold one block of about a megabyte at a time, however long a
+words. Work arrays hold one block of a quarter of a megabyte at a time, however long a
 single text is.
 """
 
@@ -14,7 +14,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 #: Everything in ASCII but letters and digits.
 PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
 
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
 _STEP = 0x5851F42D4C957F2D
 _WORD_SALTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                         0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
