@@ -123,3 +123,17 @@ def test_parse_property(spark, items):
     for r in feed.parse_feed(df).collect():
         got = (r["reason"], tuple(r[f] for f in FIELDS) if r["reason"] == "ok" else None)
         assert got == python_json_parse(lines[r["feed_offset"]]), lines[r["feed_offset"]]
+
+
+def test_broken_lists_repeated_keys_and_line_ends(spark):
+    # made-up lines: what a split JSON array or a careless writer leaves behind
+    good = '{"id":"a","created_utc":1,"retrieved_on":2,"score":"-5"}'
+    lines = [good, good + "]", good + "] junk", good + ', {"id":"b"}', '{"id":"a","created_utc":1,"created_utc":3,"retrieved_on":2}',
+             '{"id":"a","created_utc":1,"retrieved_on":2,"score":"-5\\n"}', good + ',"__end"], ["x"']
+    rows = [(k, None, "f", line) for k, line in enumerate(lines)]
+    got = feed.parse_feed(spark.createDataFrame(rows, "feed_offset long, received_at timestamp, source_file string, line string"))
+    found = {r.feed_offset: (r.reason, r.created_utc, r.score) for r in got.collect()}
+    assert found[0] == ("ok", 1, -5)
+    assert [found[k][0] for k in (1, 2, 3, 6)] == ["not_json"] * 4
+    assert found[4] == ("ok", 3, None)
+    assert found[5] == ("ok", 1, None)

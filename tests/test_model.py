@@ -51,7 +51,7 @@ def test_vocabulary_cut_off_is_inclusive(spark):
 def test_presence_pairs(spark):
     bags = spark.createDataFrame([("r1", ["a", "a", "z"]), ("r2", ["b"])], "id string, terms array<string>")
     vocab = spark.createDataFrame([("a",), ("b",)], "term string")
-    got = sorted(tuple(r) for r in ml.presence_pairs(bags, vocab, "id", "terms", 2).collect())
+    got = sorted(tuple(r) for r in ml.presence_pairs(bags, vocab, "id", "terms").collect())
     assert got == [("r1", "a"), ("r2", "b")]
 
 

@@ -55,3 +55,20 @@ def test_ingest_reuses_complete_stages(spark, data_root, scratch):
     assert stored.count() + rejected.count() == raw.count()
     assert rejected.where(F.col("reject_reason").isNull()).count() == 0
     assert stored.where(F.col("link_id").isNull() | F.col("body").isNull()).count() == 0
+
+
+def test_study_reads_the_latest_version_of_every_comment(spark, data_root, scratch):
+    from threadsense.plans import study, training
+    data_dir = f"{data_root}/sf0.01"
+    study.run_study(spark, data_dir, scratch, stop_after="labelled_term_bags")
+    stored = spark.read.parquet(f"{scratch}/stage/labelled_term_bags/*")
+    alone = training.labelled_term_bags(spark, data_dir)
+    assert sorted(r.input_id for r in stored.collect()) == sorted(r.input_id for r in alone.collect())
+
+
+def test_empty_stage_reads_back(spark, scratch):
+    from threadsense.sources import stage
+    empty = spark.createDataFrame([], "id long, status string")
+    for _ in range(2):
+        df, _ = stage.materialize(spark, f"{scratch}/empty", lambda: empty, partition_by=["status"])
+        assert df.count() == 0 and df.columns == ["id", "status"]

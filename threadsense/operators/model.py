@@ -35,8 +35,6 @@ MAX_ITER = 10
 FOLDS = 5
 HEADS = ("positive", "negative")
 HEAD_LABELS = {"positive": 1, "negative": -1}
-# Vocabularies up to this many terms are broadcast when joined to term pairs.
-BROADCAST_TERMS = 2_000_000
 
 
 # --- vocabulary and features ---------------------------------------------------------
@@ -59,18 +57,13 @@ def vectorizer(vocabulary: list[str], input_col: str = "terms", output_col: str
     return CountVectorizerModel.from_vocabulary(vocabulary, inputCol=input_col, outputCol=output_col, binary=True)
 
 
-def presence_pairs(bags: DataFrame, vocabulary: DataFrame, id_col: str, terms: str = "terms",
-                   vocabulary_size: int | None = None) -> DataFrame:
+def presence_pairs(bags: DataFrame, vocabulary: DataFrame, id_col: str, terms: str = "terms") -> DataFrame:
     """(id, term) for every vocabulary term present in a row's bag, once per row.
 
-    The vocabulary side is broadcast only when its size is known to be under
-    ``BROADCAST_TERMS``; otherwise Spark shuffles both sides by term.
+    Adaptive execution broadcasts the vocabulary if its measured size allows it.
     """
     pairs = explode_terms(bags.select(id_col, terms), terms, "term", distinct=True)
-    vocab = vocabulary.select("term")
-    if vocabulary_size is not None and vocabulary_size <= BROADCAST_TERMS:
-        vocab = F.broadcast(vocab)
-    return pairs.join(vocab, "term", "left_semi").select(id_col, "term")
+    return pairs.join(vocabulary.select("term"), "term", "left_semi").select(id_col, "term")
 
 
 # --- heads ---------------------------------------------------------------------------

@@ -18,18 +18,6 @@ def with_tokens(df: DataFrame, col: str = "body", out: str = "tokens") -> DataFr
     return df.withColumn(out, tx.tokenize(tx.clean(col)))
 
 
-def with_grams(df: DataFrame, tokens: str = "tokens", prefix: str = "") -> DataFrame:
-    """Add ``unigrams``, ``bigrams`` and ``trigrams`` arrays from a token column."""
-    gt = f"__{prefix}gram_text"
-    staged = df.withColumn(gt, tx.gram_text(tokens))
-    return staged.select(
-        *df.columns,
-        tx.ngrams_from_gram_text(gt, 1).alias(f"{prefix}unigrams"),
-        tx.ngrams_from_gram_text(gt, 2).alias(f"{prefix}bigrams"),
-        tx.ngrams_from_gram_text(gt, 3).alias(f"{prefix}trigrams"),
-    )
-
-
 def with_term_bag(df: DataFrame, col: str = "body", out: str = "terms",
                   pad_empty: bool = True, keep_text: bool = False) -> DataFrame:
     """Add the term bag of a raw text column: 1-, 2- then 3-grams, repeats kept.
@@ -62,14 +50,6 @@ def sanitize(df: DataFrame, col: str = "body") -> DataFrame:
     )
 
 
-def cleaning_steps(df: DataFrame, col: str = "body") -> DataFrame:
-    """Every intermediate of the cleaner side by side, for inspection and tests."""
-    ws = df.withColumn("ws_normalized", tx.normalize_whitespace(col))
-    links = ws.withColumn("links_stripped", tx.strip_links("ws_normalized"))
-    folded = links.withColumn("folded", tx.fold_characters("links_stripped"))
-    return folded.withColumn("tokens", tx.tokenize("folded"))
-
-
 def term_document_frequency(df: DataFrame, terms: str = "terms", min_df: int = 1) -> DataFrame:
     """Rows per term (each row counts a term once), keeping terms in ``min_df`` rows or more.
 

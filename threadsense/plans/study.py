@@ -112,7 +112,8 @@ def run_study(spark: SparkSession, data_dir: str, work: str, stop_after: str | N
         log.append(("ingest", name, reused, None, f"{work}/stage/{name}"))
     if stop_after == "ingest":
         return log
-    comments = stored_comments(staged["forum_comments"][0])
+    # The latest version is chosen among all staged rows: one without a body or link replaces an older one too.
+    comments = staged["forum_comments"][0].select(*tables.COMMENT_SCHEMA.fieldNames())
     posts = staged["forum_posts"][0]
     labels = staged["comment_labels"][0]
 

@@ -51,27 +51,11 @@ class HeadReport:
     folds: list[dict]
 
 
-ROWS_PER_TRAINING_PARTITION = 50_000
-
-
 def training_features(feats: DataFrame) -> DataFrame:
-    """Persist training features in partitions sized to their row count.
-
-    Every optimiser iteration is a job over these partitions, so a small
-    labelled set is held in few partitions (less scheduling per iteration)
-    while a large one spreads over the whole cluster.
-    """
-    first = feats.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = first.count()
-    spark = feats.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    target = max(1, min(parallelism, -(-rows // ROWS_PER_TRAINING_PARTITION)))
-    if target == first.rdd.getNumPartitions():
-        return first
-    sized = first.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
-    sized.count()
-    first.unpersist()
-    return sized
+    """Persist the training features, which every optimiser iteration reads, in the partitions they come in."""
+    kept = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
 
 
 def vocabulary_and_features(bags: DataFrame, min_df: int = ml.MIN_DF) -> tuple[list[str], DataFrame]:
@@ -295,7 +279,7 @@ def vectorize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{fresh_work_dir(spark, 'vocabulary')}/vocabulary"
     vocab, _ = stage.materialize(spark, path, lambda: ml.fit_vocabulary(labelled_bags(spark, data_dir)))
     bags = text_ops.with_term_bag(full_corpus(spark, data_dir), "body", "terms")
-    return ml.presence_pairs(bags, vocab, "comment_id", "terms", vocab.count())
+    return ml.presence_pairs(bags, vocab, "comment_id", "terms")
 
 
 def corpus_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

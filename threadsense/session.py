@@ -86,13 +86,3 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
     return f"{root}/threadsense/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a folder to write to."""
-    root = checkpoint_root(spark)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    except Exception:
-        pass

@@ -26,8 +26,9 @@ STRING_FIELDS = ["id", "link_id", "parent_id", "author", "body", "author_flair_t
 RECORD_COLUMNS = ["feed_offset", "received_at", "id", "link_id", "parent_id", "author", "body",
                   "created_utc", "retrieved_on", "score", "author_flair_text", "forum", "edited",
                   "stickied"]
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
-NUMBER_PATTERN = r"^-?[0-9]+$"
+NUMBER_PATTERN = r"\A-?[0-9]+\z"
 
 
 def _field(obj: Column, name: str) -> Column:
@@ -45,10 +46,20 @@ def _is_number(type_name: Column) -> Column:
 def parse_feed(feed: DataFrame, line: str = "line") -> DataFrame:
     """Every feed line with its ``reason`` and the typed record fields (NULL where unusable)."""
     text = F.col(line)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    staged = feed.withColumn("__wrapped", wrapped)
+    # The line's own digest, which no line can hold, follows it as a second item: it is only found there
+    # if nothing in the line closed the list or added to it.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
+    # Spark fixes this setting when the column is resolved; a repeated key then has its last value, as in most readers.
+    conf = feed.sparkSession.conf
+    before = conf.get(REPEATED_KEYS)
+    conf.set(REPEATED_KEYS, "true")
+    try:
+        staged = feed.withColumn("__wrapped", wrapped)
+    finally:
+        conf.set(REPEATED_KEYS, before)
     w = F.col("__wrapped")
-    single = F.size(F.try_variant_get(w, "$", "array<variant>")) == 1
+    single = ((F.size(F.try_variant_get(w, "$", "array<variant>")) == 2)
+              & (F.try_variant_get(w, "$[1]", "string") == F.md5(text)))
     first = F.try_variant_get(w, "$[0]", "variant")
     staged = staged.withColumn("__obj", F.when(single & F.schema_of_variant(first).startswith("OBJECT"), first))
     obj = F.col("__obj")

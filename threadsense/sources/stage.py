@@ -95,7 +95,9 @@ def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
     Returns the stored table (always read back from storage, which also cuts
     the lineage of what built it) and whether it was reused.
     """
-    if latest_version(spark, path) is not None:
-        return read_latest(spark, path, fmt), True
-    write_version(build(), path, fmt, partition_by=partition_by)
-    return read_latest(spark, path, fmt), False
+    df = build()
+    reused = latest_version(spark, path) is not None
+    if not reused:
+        write_version(df, path, fmt, partition_by=partition_by)
+    # With its schema stated, an empty stage can be read as well.
+    return read_latest(spark, path, fmt, df.schema), reused

@@ -109,7 +109,7 @@ def hourly_arrivals_stream(spark: SparkSession, source: str, out_dir: str,
     """
     parsed = feed.parse_feed(read_feed_stream(spark, source, max_files_per_trigger))
     valid = F.col("reason") == "ok"
-    late = valid & (F.col("created_utc") < F.unix_seconds(F.col("received_at")) - F.lit(keys.SECONDS_PER_DAY))
+    late = valid & (F.col("created_utc") < F.unix_micros(F.col("received_at")) / 1e6 - F.lit(keys.SECONDS_PER_DAY))
     lines = parsed.select(F.window("received_at", "1 hour").start.alias("window_start"), "id",
                           valid.cast("int").alias("valid"), late.cast("int").alias("late"))
     counts = lines.groupBy("window_start").agg(F.count(F.lit(1)).alias("lines"),
