@@ -162,3 +162,14 @@ def test_split_rows_keyed_weights(spark):
     sets = [{r["k"] for r in p.collect()} for p in parts]
     assert sum(len(x) for x in sets) == 3000 and len(set().union(*sets)) == 3000
     assert 1650 < len(sets[0]) < 1950
+
+
+def test_thread_and_normalized_region_rates(spark):
+    # made-up scored comments
+    rows = [("t3_a", "T", " Ohio", 1, 0), ("t3_t3_a", "T", "OHIO", 0, 0), ("t3_b", "T", "Ohio", 1, 1), ("t3_b", "T", "oh", 0, 1),
+            ("t3_c", None, "Guam", 1, 1), ("t3_c", None, None, 0, 0), ("t3_c", None, "Texas / Ohio", 0, 0)]
+    scored = spark.createDataFrame(rows, "link_id string, title string, author_flair_text string, is_pos int, is_neg int")
+    regions = spark.createDataFrame([("Ohio", "OH", "state"), ("Guam", "GU", "territory")], "name string, code string, kind string")
+    assert [tuple(r) for r in rates.rates_by_normalized_region(scored, regions).collect()] == [("Ohio", 4, 1, 0.5, 0.5)]
+    assert {r.thread_id: (r.title, r.comments, r.pos, r.neg) for r in rates.thread_sentiment(scored).collect()} == {
+        "a": ("T", 2, 0.5, 0.0), "b": ("T", 2, 0.5, 1.0), "c": (None, 3, 1 / 3, 1 / 3)}

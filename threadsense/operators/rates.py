@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadsense.functions import keys
+from threadsense.functions.text import normalize_whitespace
 
 # The day the crawler re-read part of, removed from the plotted daily series.
 BAD_DAYS = ["2018-12-31"]
@@ -78,6 +79,25 @@ def rates_by_region(scored: DataFrame, regions: DataFrame, with_count: bool = Fa
     return out.select("state", *(["n"] if with_count else []), "pos", "neg")
 
 
+def rates_by_normalized_region(scored: DataFrame, regions: DataFrame, kinds: tuple[str, ...] = ("state", "district")) -> DataFrame:
+    """Rates per region named in the flair by name or postal code, whatever its case and padding.
+
+    ``n_exact`` counts the rows that ``rates_by_region`` would match too.
+    """
+    kept = regions.where(F.col("kind").isin(*kinds)).select(F.col("name").alias("state"), "code")
+    names = kept.select("state", F.explode(F.array(F.lower("state"), F.lower("code"))).alias("__named")).distinct()
+    flair = F.lower(F.regexp_replace(normalize_whitespace("author_flair_text"), "^ | $", ""))
+    return (scored.join(names, flair == F.col("__named")).groupBy("state")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("author_flair_text") == F.col("state")).alias("n_exact"),
+                 *_rates()))
+
+
+def thread_sentiment(scored: DataFrame) -> DataFrame:
+    """Rates and comment count per thread; threads that share a title stay apart."""
+    return scored.groupBy(keys.post_key("link_id").alias("thread_id")).agg(
+        F.first("title").alias("title"), *_rates("comments"))
+
+
 def rates_by_day_and_region(scored: DataFrame, regions: DataFrame) -> DataFrame:
     """Rates and row count per (UTC day, state flair)."""
     kept = keep_regions(scored, regions)
