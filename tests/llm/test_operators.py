@@ -112,6 +112,9 @@ def test_near_copies_equal_brute_force(spark):
             texts.append(" ".join(own))
             if k % 5 == 4:
                 base = own
+    for k in range(4):  # two near copies, and a long text that holds one of them whole
+        part = words(300 + k, 80)
+        texts += [" ".join(part), " ".join(["changed", *part[1:]]), " ".join(part + words(400 + k, 60))]
     sets = []
     for t in texts:
         w = (t or "").encode().lower().split()

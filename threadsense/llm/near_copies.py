@@ -6,11 +6,12 @@ pairs. For the pairs, the order is cut into fragments, the common n-grams are
 counted fragment by fragment, and the counts are summed for each pair.
 
 Groups of near copies are not expanded into all pairs. Texts that share an
-n-gram are compared with one of them, their hub. Two texts of about the hub's
-length that are similar to each other, but not both to the hub, have n-grams in
-common that the hub lacks. So the next round looks for these, leaves out pairs
-that links already join, and so on until a round finds no new link. What could
-stay unseen is a link between two texts that both are the hub cut short.
+n-gram are compared with two hubs among them: the most central one, which most of
+them are similar to, and the one with the smallest set. If two texts are similar to
+each other, but not both to the smallest, they have n-grams in common that it lacks:
+were all their common n-grams in a set no larger than theirs, both would be similar
+to it. So the next round looks for n-grams that a hub lacks and that texts of two
+components share, and so on until a round joins no more components.
 """
 
 from __future__ import annotations
@@ -68,26 +69,36 @@ def _summaries(docs: DataFrame, percent: int, n: int) -> DataFrame:
     return docs.mapInArrow(run, f"id {kind}, code long, size long, least long, keys array<long>")
 
 
-def _hub_pairs(entries: DataFrame) -> DataFrame:
-    """Distinct pairs of a ``hub`` and a ``member`` from ``space, key, code, least``.
+def _shared_keys(entries: DataFrame, roots: DataFrame | None = None) -> DataFrame:
+    """``space, key, code, size, pull``: the rarer keys of sets that may have a partner, from entries with ``least`` too.
 
     Within one ``space``, similar sets share ``least`` keys at least. So one of them is left
     even if each set gives up its ``least`` - 1 most frequent keys, which keeps passages that many
-    texts hold from bringing them together. Sets with fewer shared keys have no partner.
+    texts hold from bringing them together. Sets with fewer shared keys have no partner. With the
+    ``roots`` of earlier links, only keys that two components share count.
     """
-    shared = (entries.groupBy("space", "key").agg(F.count("*").alias("heat"), F.min("code").alias("a"), F.max("code").alias("b"))
+    root = F.col("code")
+    if roots is not None:
+        entries = entries.join(roots.withColumnRenamed("node", "code"), "code", "left")
+        root = F.coalesce("root", "code")
+    shared = (entries.groupBy("space", "key").agg(F.count("*").alias("heat"), F.min(root).alias("a"), F.max(root).alias("b"))
               .where("a < b").select("space", "key", "heat"))
     own = (entries.join(shared, ["space", "key"]).groupBy("space", "code")
-           .agg(F.sort_array(F.collect_set(F.struct("heat", "key"))).alias("keys"), F.max("least").alias("least"))
+           .agg(F.sort_array(F.collect_set(F.struct("heat", "key"))).alias("keys"), F.max("least").alias("least"), F.max("size").alias("size"),
+                F.sum("heat").alias("pull"))  # the set with the most shared keys is the likeliest centre of a group
            .where(F.size("keys") >= F.col("least")))
-    # The set with the most shared keys is the likeliest centre of a group.
-    rank = F.struct((-F.aggregate("keys", F.lit(0).cast("long"), lambda s, k: s + k["heat"])).alias("pull"), F.col("code").alias("code"))
-    kept = own.select("space", "code", rank.alias("rank"),
+    kept = own.select("space", "code", "size", "pull",
                       F.explode(F.slice("keys", F.lit(1), (F.size("keys") - F.col("least") + 1).cast("int"))).alias("k"))
-    kept = stored(kept.select("space", "code", "rank", F.col("k.key").alias("key")), "shared-ngrams")
-    hubs = kept.groupBy("space", "key").agg(F.min("rank").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    return (kept.join(hubs, ["space", "key"]).where("hub.code <> code")
-            .select(F.col("hub.code").alias("hub"), F.col("code").alias("member")).distinct())
+    return stored(kept.select("space", "code", "size", "pull", F.col("k.key").alias("key")), "shared-ngrams")
+
+
+def _hub_pairs(kept: DataFrame) -> DataFrame:
+    """Distinct pairs of a ``hub`` and a ``member``: each key's sets with the smallest and with the most central of them."""
+    hubs = (kept.groupBy("space", "key").agg(F.min(F.struct("size", "code")).alias("smallest"), F.max(F.struct("pull", "code")).alias("centre"),
+                                             F.count("*").alias("n")).where("n > 1"))
+    return (kept.join(hubs, ["space", "key"])
+            .select(F.explode(F.array("smallest.code", "centre.code")).alias("hub"), F.col("code").alias("member"))
+            .where("hub <> member").distinct())
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -110,16 +121,15 @@ def _differences(compared: DataFrame, percent: int) -> DataFrame:
     # A similar set lacks at most this many of a set's n-grams and so shares the other new ones.
     most = F.floor(F.col("size") * (100 - percent) / 100)
     return (compared.join(unsettled, "hub").where(F.size("new") > 0)
-            .select(F.col("hub").alias("space"), F.col("member").alias("code"),
+            .select(F.col("hub").alias("space"), F.col("member").alias("code"), "size",
                     F.greatest(F.lit(1).cast("long"), F.size("new") - most).alias("least"), F.explode("new").alias("key")))
 
 
-def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs that are not in one component yet."""
-    for side in ("hub", "member"):
-        own = roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
-        pairs = pairs.join(own, side, "left").withColumn(f"{side}_root", F.coalesce(f"{side}_root", side))
-    return pairs.where("hub_root <> member_root").select("hub", "member")
+def _apart(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """The links that join two components."""
+    for end in ("a", "b"):
+        links = links.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
+    return links.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
 
 
 def near_copy_components(df: DataFrame, percent: int = 80, n: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -135,26 +145,30 @@ def near_copy_components(df: DataFrame, percent: int = 80, n: int = 5, id_column
             .select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text")))
     rows = stored(_summaries(docs, percent, n), "ngram-sets")
     classes = rows.where("size > 0").groupBy("code").agg(F.min("id").alias("id"))
-    entries = rows.select(F.lit(0).cast("long").alias("space"), "code", "least", F.explode("keys").alias("key"))
-    pairs = stored(_hub_pairs(entries), "pairs")
+    space = F.lit(0).cast("long").alias("space")
+    first = _shared_keys(rows.select(space, "code", "size", "least", F.explode("keys").alias("key")))
 
     # The whole sets of the texts that have a partner to be compared with, one text for each set.
-    wanted = pairs.select(F.col("hub").alias("code")).unionAll(pairs.select("member")).distinct()
+    common = first.groupBy("key").agg(F.min("code").alias("a"), F.max("code").alias("b")).where("a < b").select("key")
+    wanted = first.join(common, "key", "left_semi").select("code").distinct()
     chosen = docs.join(classes.join(wanted, "code").select("id").distinct(), "id")
     sets = stored(_fragments(chosen, n).dropDuplicates(["code", "fragment"]), "fragments")
 
     # Among these, whole sets tell more than first n-grams: a text whose n-grams are too often its own has no partner.
     least = F.ceil(F.col("size") * percent / 100)
-    pairs = stored(_hub_pairs(sets.select(F.lit(0).cast("long").alias("space"), "code", least.alias("least"), F.explode("grams").alias("key"))), "pairs")
+    entries = sets.select(space, "code", "size", least.alias("least"), F.explode("grams").alias("key"))
     links = roots = None
     while True:
+        pairs = stored(_hub_pairs(_shared_keys(entries, roots)), "pairs")
         compared = stored(_compare(pairs, sets, percent), "compared")
         found = compared.where("linked").select(F.col("hub").alias("a"), F.col("member").alias("b"))
+        if roots is not None:
+            found = _apart(found, roots)
         if found.isEmpty():
             break
         links = found if links is None else links.unionAll(found)
         roots = stored(connected_components(links), "components")
-        pairs = stored(_apart(_hub_pairs(_differences(compared, percent)), roots), "pairs")
+        entries = _differences(compared, percent)
     own = classes.withColumn("root", F.col("code"))
     if roots is not None:
         own = classes.join(roots.withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("root", "code"))
