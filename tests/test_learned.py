@@ -1,8 +1,10 @@
 """Queries built on the trained heads, checked by held-out accuracy, brute force and round trips."""
 
 import math
+import re
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from threadsense.functions import sql as sqlf
@@ -131,3 +133,12 @@ def test_sample_filters_before_deduplication(spark, data_root):
     scan = next(ln for ln in physical.split("\n") if "FileScan" in ln and "forum_comments" in ln)
     read_schema = scan[scan.index("ReadSchema"):]
     assert "parent_id" not in read_schema and "distinguished" not in read_schema
+
+
+@pytest.mark.parametrize("query", [corpus_queries.daily_comment_volume, training.keyed_corpus_sample, training.keyed_label_split])
+def test_bodies_stay_out_of_shuffles_that_do_not_need_them(spark, data_root, query):
+    plan = query(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    read = set(re.findall(r"\bbody#\d+", "".join(line for line in plan.splitlines() if "Relation" in line)))
+    shuffled = [line for line in plan.splitlines() if "Aggregate" in line or "Join" in line]
+    assert read and shuffled
+    assert not any(re.search(rf"{body}\b", line) for body in read for line in shuffled)

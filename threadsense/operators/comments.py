@@ -99,17 +99,22 @@ def comment_post_corpus(latest: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def corpus_from_snapshots(comments: DataFrame, posts: DataFrame,
-                          keep: Column | None = None) -> DataFrame:
+                          keep: Column | None = None, with_body: bool = True) -> DataFrame:
     """Corpus straight from the raw snapshot.
 
     ``keep`` is an optional predicate on the comment ``id`` alone (such as a
     keyed sample); it is applied before de-duplication so the aggregation,
-    the join and the text work only see the kept comments.
+    the join and the text work only see the kept comments. Without
+    ``with_body`` the bodies are judged before de-duplication and not shuffled;
+    the result has no body then.
     """
     raw = comments if keep is None else comments.where(keep)
+    if not with_body:
+        raw = raw.withColumn("body", F.when(usable_body("body"), F.lit("")))
     latest = latest_comments(raw.select("id", "link_id", "body", "created_utc", "retrieved_on",
                                         "score", "author_flair_text"), with_copies=False)
-    return comment_post_corpus(latest, posts)
+    corpus = comment_post_corpus(latest, posts)
+    return corpus if with_body else corpus.drop("body")
 
 
 def labelled_comments(labels: DataFrame, comments: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ FROM comment_labels
 def daily_comment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw, distinct and corpus comment counts per UTC day."""
     comments = tables.read_comments(spark, data_dir)
-    corpus = cm.corpus_from_snapshots(comments, tables.read_posts(spark, data_dir))
+    corpus = cm.corpus_from_snapshots(comments, tables.read_posts(spark, data_dir), with_body=False)
     return rates.daily_comment_volume(comments, corpus)
 
 

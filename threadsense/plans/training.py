@@ -165,11 +165,13 @@ def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_label_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled row once per head, with its keyed train/test side."""
-    bags = labelled_bags(spark, data_dir).select("input_id", "labeldjt")
-    parts = [bags.select(F.lit(h).alias("head"), "input_id", "labeldjt",
-                         sampling.split_side("input_id", sampling.SPLIT_SEEDS[h]).alias("side"))
-             for h in ml.HEADS]
-    return parts[0].unionByName(parts[1])
+    # Only whether a body is there matters, so the text itself stays out of the shuffle.
+    marked = tables.read_comments(spark, data_dir).withColumn("body", F.when(F.col("body").isNotNull(), F.lit("")))
+    rows = cm.labelled_comments(tables.read_labels(spark, data_dir), marked).where(F.col("body").isNotNull())
+    sides = F.array(*[F.struct(F.lit(h).alias("head"), sampling.split_side("input_id", sampling.SPLIT_SEEDS[h]).alias("side"))
+                      for h in ml.HEADS])
+    return (rows.select("input_id", "labeldjt", F.explode(sides).alias("s"))
+            .select("s.head", "input_id", "labeldjt", "s.side"))
 
 
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +268,8 @@ def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_corpus_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeatable 20% corpus sample with each row's draw ``u``."""
-    corpus = sampled_corpus(spark, data_dir)
+    corpus = cm.corpus_from_snapshots(tables.read_comments(spark, data_dir), tables.read_posts(spark, data_dir),
+                                      keep=sampling.sample_predicate("id"), with_body=False)
     return sampling.keyed_sample(corpus, "comment_id").select(
         "comment_id", "link_id", "created_utc", "title", "author_flair_text", "submission_score",
         "comments_score", "u")
