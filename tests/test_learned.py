@@ -11,7 +11,7 @@ from threadsense.functions import sql as sqlf
 from threadsense.operators import comments as cm
 from threadsense.operators import text as text_ops
 from threadsense.plans import corpus_queries, study, training
-from threadsense.sources import feed, tables
+from threadsense.sources import feed, stage, tables
 from threadsense.streaming import feed as streams
 
 
@@ -96,12 +96,16 @@ def test_stream_scores_equal_batch_scores(spark, data_root, scratch):
     assert got == want
 
 
-def test_resumed_study_matches_fresh_run(spark, data_root):
-    rows = study.resume_sentiment_study(spark, f"{data_root}/sf0.001").collect()
-    reused = {(r["stage"], r["item"]): r["reused"] for r in rows}
-    assert reused[("ingest", "forum_comments")] and reused[("model", "bundle")]
-    assert not reused[("scored", "scored")]
-    assert all(r["matches_fresh"] for r in rows if r["stage"] == "reports")
+def test_resumed_study_matches_fresh_run(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.001"
+    study.run_study(spark, data_dir, f"{scratch}/stopped", stop_after="model")
+    resumed = study.run_study(spark, data_dir, f"{scratch}/stopped")
+    assert {name for name, _, reused, _ in resumed if reused} == {"comments", "posts", "labels", "labelled_terms", "model"}
+    fresh = {item: path for _, item, _, path in study.run_study(spark, data_dir, f"{scratch}/fresh")}
+    for name, item, _, path in resumed:
+        if name == "reports":
+            a, b = (sorted(map(str, stage.read_latest(spark, p, "csv", header="true").collect())) for p in (path, fresh[item]))
+            assert a == b
 
 
 def test_sql_functions_match_dataframe(spark, data_root):

@@ -1,16 +1,18 @@
 """The whole study as restartable stages, plus ingest and report export.
 
-Stages are stored as versioned folders under one work folder. A rerun reuses
-every stage whose newest version is complete and rebuilds the others, so a
-study stopped part-way resumes where it stopped and ends with the same results
-as a fresh run (samples, splits and folds are keyed, hence repeatable).
+Each stage is stored under the work folder in a folder named for what it was
+built from: the files of its source tables and the stages it reads. A rerun in
+the same work folder reuses every complete stage whose inputs are unchanged and
+builds the others, so a stopped study resumes where it stopped and ends with the
+results of a fresh run (samples, splits and folds are keyed, hence repeatable).
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,41 +24,55 @@ from threadsense.session import fresh_work_dir
 from threadsense.sources import reports, stage, tables
 
 
+def reject_reason(name: str) -> Column:
+    """Why a row of a source table cannot be used (NULL when it can)."""
+    reason = F.when(F.col(tables.UNREADABLE).isNotNull(), F.lit("unreadable"))
+    if name == "forum_comments":
+        reason = reason.when(F.col("link_id").isNull(), F.lit("null_link_id")).when(F.col("body").isNull(), F.lit("null_body"))
+    return reason
 
-def reject_reason():
-    """Why a comment row cannot be used (NULL when it can)."""
-    return (F.when(F.col("link_id").isNull(), F.lit("null_link_id"))
-             .when(F.col("body").isNull(), F.lit("null_body")))
 
 RATES_SCHEMA = T.StructType([T.StructField("date_created", T.DateType()),
                              T.StructField("pos", T.DoubleType()), T.StructField("neg", T.DoubleType())])
 
-STAGES = ["ingest", "labelled_term_bags", "model", "scored", "reports"]
+STAGES = {"forum_comments": "comments", "forum_posts": "posts", "comment_labels": "labels"}
 
 
-def ingest(spark: SparkSession, data_dir: str, work: str) -> dict[str, tuple[DataFrame, bool]]:
-    """Store the three snapshots as stage tables with declared schemas.
+def inputs(spark: SparkSession, data_dir: str, sources: dict[str, str] | None = None) -> dict[str, tuple[str, str]]:
+    """Path and fingerprint of each source table: that of ``data_dir``, or the path that ``sources`` gives for it."""
+    paths = {name: (sources or {}).get(name, tables.table_path(data_dir, name)) for name in STAGES}
+    return {name: (path, stage.fingerprint(spark, path)) for name, path in paths.items()}
 
-    Comment rows without a link id or a body are set aside with their reason.
-    The comment snapshot is written in one pass, split by a ``status`` column
-    into the stored and rejected parts, so the largest table is scanned once.
+
+def ingest(spark: SparkSession, data_dir: str, work: str, sources: dict[str, str] | None = None) -> dict[str, tuple[DataFrame, bool]]:
+    """Store the three source tables as stage tables with declared schemas.
+
+    ``sources`` may name another path for a table: Parquet, or a raw delivery of
+    JSON lines or CSV. Unreadable lines, and comment rows without a link id or a
+    body, are set aside with their reason. Each table is written in one pass, split
+    by a ``status`` column into the stored and rejected parts.
     """
-    comments = tables.read_comments(spark, data_dir)
-    tagged = comments.withColumn("reject_reason", reject_reason()).withColumn(
-        "status", F.when(F.col("reject_reason").isNull(), F.lit("stored")).otherwise(F.lit("rejected")))
-    jobs = {
-        "forum_comments": (lambda: tagged, ["status"]),
-        "forum_posts": (lambda: tables.read_posts(spark, data_dir), None),
-        "comment_labels": (lambda: tables.read_labels(spark, data_dir), None),
-    }
+    return _ingest(spark, inputs(spark, data_dir, sources), work)
 
+
+def _ingest(spark: SparkSession, found: dict[str, tuple[str, str]], work: str) -> dict[str, tuple[DataFrame, bool]]:
     def one(name):
-        build, partition_by = jobs[name]
-        return stage.materialize(spark, f"{work}/stage/{name}", build, partition_by=partition_by)
+        path, built_from = found[name]
+
+        def build():
+            rows = tables.read_delivery(spark, name, path).withColumn("reject_reason", reject_reason(name))
+            return rows.withColumn("status", F.when(F.col("reject_reason").isNull(), "stored").otherwise("rejected"))
+
+        return stage.materialize(spark, f"{work}/{STAGES[name]}/{built_from}", build, partition_by=["status"])
 
-    # The three snapshots are independent writes.
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        return dict(zip(jobs, pool.map(one, jobs)))
+    # The three tables are independent writes.
+    with ThreadPoolExecutor(max_workers=len(found)) as pool:
+        return dict(zip(found, pool.map(one, found)))
+
+
+def readable(staged: DataFrame, name: str) -> DataFrame:
+    """Every row that could be read, those without a link id or a body too."""
+    return staged.where(F.col(tables.UNREADABLE).isNull()).select(*tables.SCHEMAS[name].fieldNames())
 
 
 def stored_comments(staged: DataFrame) -> DataFrame:
@@ -67,18 +83,34 @@ def rejected_comments(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("status") == "rejected")
 
 
-def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest report: rows read, stored and rejected per source table."""
-    staged = ingest(spark, data_dir, fresh_work_dir(spark, "ingest"))
-    c = staged["forum_comments"][0]
-    counts = c.groupBy("status").count().collect()
-    by_status = {r["status"]: r["count"] for r in counts}
-    stored_c, rejected_c = by_status.get("stored", 0), by_status.get("rejected", 0)
-    posts = staged["forum_posts"][0].count()
-    labels = staged["comment_labels"][0].count()
-    rows = [("forum_comments", stored_c + rejected_c, stored_c, rejected_c),
-            ("forum_posts", posts, posts, 0), ("comment_labels", labels, labels, 0)]
-    return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_stored bigint, rows_rejected bigint")
+def ingest_snapshots(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Ingest report: rows read, stored and rejected per source table.
+
+    Given a ``work`` folder, stage tables that are complete there and up to date are reused.
+    """
+    staged = ingest(spark, data_dir, work or fresh_work_dir(spark, "ingest"))
+    is_stored = F.col("status") == "stored"
+    counts = [df.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_read"), F.count_if(is_stored).alias("rows_stored"),
+                     F.count_if(~is_stored).alias("rows_rejected")) for name, (df, _) in staged.items()]
+    return reduce(DataFrame.unionAll, counts)
+
+
+def ingest_deliveries(spark: SparkSession, sources: dict[str, str], work: str | None = None) -> DataFrame:
+    """Store raw deliveries as stage tables and report, per table and column, rows, NULLs and characters.
+
+    ``sources`` gives the path of each table's delivery, such as compressed JSON lines or CSV.
+    ``characters`` is the total length of a string column and NULL for other types.
+    """
+    staged = _ingest(spark, inputs(spark, "", sources), work or fresh_work_dir(spark, "ingest"))
+
+    def profile(name, df):
+        columns = [F.struct(
+            F.lit(field.name).alias("column_name"), F.count("*").alias("rows_stored"), F.count_if(F.col(field.name).isNull()).alias("nulls"),
+            (F.coalesce(F.sum(F.char_length(field.name)), F.lit(0)) if field.dataType == T.StringType() else F.lit(None)).cast("long").alias("characters"))
+            for field in tables.SCHEMAS[name]]
+        return df.where("status = 'stored'").agg(F.array(*columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
+
+    return reduce(DataFrame.unionAll, [profile(name, df) for name, (df, _) in staged.items()])
 
 
 def report_csv_export(spark: SparkSession, data_dir: str, scored: DataFrame) -> DataFrame:
@@ -101,56 +133,65 @@ def _report_tables(scored: DataFrame, regions: DataFrame) -> dict[str, tuple[Dat
     }
 
 
-def run_study(spark: SparkSession, data_dir: str, work: str, stop_after: str | None = None) -> list[tuple]:
-    """Run (or resume) the study in ``work``; returns (stage, item, reused, rows, path) rows.
+def run_study(spark: SparkSession, data_dir: str, work: str, stop_after: str | None = None,
+              sources: dict[str, str] | None = None) -> list[tuple[str, str, bool, str]]:
+    """Run (or resume) the study in ``work``; returns (stage, item, reused, path) for each stored item.
 
-    ``stop_after`` ends the run after the named stage, as a stop would.
+    ``sources`` is as in ``ingest``. ``stop_after`` ends the run after the named stage, as a stop would.
     """
-    log = []
-    staged = ingest(spark, data_dir, work)
-    for name, (df, reused) in staged.items():
-        log.append(("ingest", name, reused, None, f"{work}/stage/{name}"))
-    if stop_after == "ingest":
+    found = inputs(spark, data_dir, sources)
+    staged = _ingest(spark, found, work)
+    log = [(STAGES[name], name, reused, f"{work}/{STAGES[name]}/{found[name][1]}") for name, (_, reused) in staged.items()]
+    if stop_after in STAGES.values():
         return log
-    # The latest version is chosen among all staged rows: one without a body or link replaces an older one too.
-    comments = staged["forum_comments"][0].select(*tables.COMMENT_SCHEMA.fieldNames())
-    posts = staged["forum_posts"][0]
-    labels = staged["comment_labels"][0]
-
-    bags, reused = stage.materialize(spark, f"{work}/stage/labelled_term_bags",
-                                     lambda: cm.labelled_term_bags(labels, comments))
-    log.append(("labelled_term_bags", "labelled_term_bags", reused, None, f"{work}/stage/labelled_term_bags"))
-    if stop_after == "labelled_term_bags":
+    # The latest version is chosen among all readable rows: one without a body or link replaces an older one too.
+    comments, posts, labels = (readable(staged[name][0], name) for name in STAGES)
+    comments_from, posts_from, labels_from = (found[name][1] for name in STAGES)
+
+    bags_from = stage.combined(labels_from, comments_from)
+    bags_path = f"{work}/labelled_terms/{bags_from}"
+    bags, reused = stage.materialize(spark, bags_path, lambda: cm.labelled_term_bags(labels, comments))
+    log.append(("labelled_terms", "labelled_terms", reused, bags_path))
+    if stop_after == "labelled_terms":
         return log
 
-    bundle = f"{work}/model"
+    bundle = f"{work}/model/{bags_from}"
     reused = stage.latest_version(spark, bundle, ml.BUNDLE_MARKER) is not None
     if not reused:
         model, _ = training.train_model(bags)
         model.save(spark, bundle)
-    log.append(("model", "bundle", reused, None, bundle))
+    log += [("model", head, reused, bundle) for head in ("positive", "negative")]
     if stop_after == "model":
         return log
 
+    corpus_from = stage.combined(comments_from, posts_from)
+    corpus_path = f"{work}/corpus/{corpus_from}"
+    corpus, reused = stage.materialize(spark, corpus_path, lambda: cm.corpus_from_snapshots(comments, posts))
+    log.append(("corpus", "corpus", reused, corpus_path))
+    if stop_after == "corpus":
+        return log
+
     def build_scored():
-        model = ml.SentimentModel.load(spark, bundle)
-        corpus = cm.corpus_from_snapshots(comments, posts, keep=training.sampling.sample_predicate("id"))
-        return training.score_table(model, corpus)
+        sample = corpus.where(training.sampling.sample_predicate("comment_id"))
+        return training.score_table(ml.SentimentModel.load(spark, bundle), sample)
 
-    scored, reused = stage.materialize(spark, f"{work}/stage/scored", build_scored)
-    log.append(("scored", "scored", reused, None, f"{work}/stage/scored"))
+    scored_from = stage.combined(bags_from, corpus_from)
+    scored_path = f"{work}/scored/{scored_from}"
+    scored, reused = stage.materialize(spark, scored_path, build_scored)
+    log.append(("scored", "scored", reused, scored_path))
     if stop_after == "scored":
         return log
 
     regions = tables.read_regions(spark, data_dir)
+    reports_from = stage.combined(scored_from, stage.fingerprint(spark, tables.table_path(data_dir, "region_names")))
 
     def one_report(item):
         name, (report, order) = item
-        path = f"{work}/reports/{name}"
+        path = f"{work}/reports/{name}/{reports_from}"
         reused = stage.latest_version(spark, path) is not None
         if not reused:
             reports.write_report(report, path, order)
-        return ("reports", name, reused, None, path)
+        return ("reports", name, reused, path)
 
     # The eight reports are small independent jobs over the stored scores.
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -158,52 +199,42 @@ def run_study(spark: SparkSession, data_dir: str, work: str, stop_after: str | N
     return log
 
 
-STUDY_LOG_SCHEMA = "stage string, item string, reused boolean, rows bigint, path string"
+def stage_summary(spark: SparkSession, log: list[tuple[str, str, bool, str]]) -> DataFrame:
+    """One row per stage of a run: ``action`` (built or reused), its rows and where it is stored.
 
+    The rows of the model are its heads, those of the reports the reports.
+    """
+    entries = {}
+    for name, _, reused, path in log:
+        entries.setdefault(name, []).append((reused, path))
 
-def _with_rows(spark: SparkSession, log: list[tuple]) -> DataFrame:
-    """The run log with the stored row count of each stage (vocabulary size for the model)."""
-    def one(entry):
-        stage_name, item, reused, _, path = entry
-        if stage_name == "model":
-            rows = len(ml.SentimentModel.load(spark, path).vocabulary)
-        else:
-            fmt = "csv" if stage_name == "reports" else "parquet"
-            opts = {"header": "true"} if fmt == "csv" else {}
-            rows = stage.read_latest(spark, path, fmt, **opts).count()
-        return (stage_name, item, reused, rows, path)
+    def one(name):
+        items = entries[name]
+        path, rows = items[0][1], len(items)
+        if name == "reports":
+            path = path.rsplit("/", 2)[0]
+        elif name != "model":
+            stored = spark.read.schema("status string").parquet(stage.latest_version(spark, path))
+            rows = (stored.where("status = 'stored'") if name in STAGES.values() else stored).count()
+        return name, "reused" if all(reused for reused, _ in items) else "built", rows, path
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        out = list(pool.map(one, log))
-    return spark.createDataFrame(out, STUDY_LOG_SCHEMA)
+        return spark.createDataFrame(list(pool.map(one, entries)), "stage string, action string, rows bigint, path string")
+
 
+def sentiment_study(spark: SparkSession, data_dir: str, work: str | None = None, sources: dict[str, str] | None = None) -> DataFrame:
+    """The whole study; one row per stage.
 
-def sentiment_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole study in a fresh work folder; one row per stored stage or report."""
-    return _with_rows(spark, run_study(spark, data_dir, fresh_work_dir(spark, "study")))
+    Given a ``work`` folder, it reuses the stages stored there whose inputs are unchanged.
+    """
+    return stage_summary(spark, run_study(spark, data_dir, work or fresh_work_dir(spark, "study"), sources=sources))
 
 
 def resume_sentiment_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a study after training, resume it, and compare its reports with a fresh run.
-
-    Rows are the resumed run's stages (``reused`` is true for those finished
-    before the stop) with a ``matches_fresh`` flag: the report read back from
-    the resumed run equals the same report from a separate fresh run.
-    """
+    """Stop a study after training and resume it; one row per stage, telling which were reused."""
     work = fresh_work_dir(spark, "resume")
     run_study(spark, data_dir, work, stop_after="model")
-    resumed = run_study(spark, data_dir, work)
-    fresh_work = fresh_work_dir(spark, "fresh")
-    run_study(spark, data_dir, fresh_work)
-    rows = []
-    for stage_name, item, reused, _, path in resumed:
-        same = None
-        if stage_name == "reports":
-            a = stage.read_latest(spark, path, "csv", header="true")
-            b = stage.read_latest(spark, f"{fresh_work}/reports/{item}", "csv", header="true")
-            same = a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-        rows.append((stage_name, item, reused, same))
-    return spark.createDataFrame(rows, "stage string, item string, reused boolean, matches_fresh boolean")
+    return sentiment_study(spark, data_dir, work)
 
 
 INGEST_SNAPSHOTS_SQL = """

@@ -10,11 +10,13 @@ writes a new version beside the old ones instead of removing anything.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "v-"
@@ -44,6 +46,18 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short name for the files under ``path``: it changes when one is added, removed or written again."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    row = files.agg(F.count("*"), F.sum("length"), F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()
+    return combined(path, *map(str, row))
+
+
+def combined(*names: str) -> str:
+    """One short name for what a stage was built from."""
+    return hashlib.sha256("\n".join(names).encode()).hexdigest()[:16]
+
+
 def new_version_name() -> str:
     return f"{VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 

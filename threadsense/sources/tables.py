@@ -9,6 +9,7 @@ scans prune to the columns a query uses and take pushed-down filters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMENT_SCHEMA = T.StructType([
@@ -74,6 +75,10 @@ SCHEMAS = {
 }
 
 
+# Holds the raw line where a delivery's line could not be read with the declared types.
+UNREADABLE = "unreadable_line"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -103,19 +108,36 @@ def read_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "region_names")
 
 
-def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """JSON-lines dumps (compressed ones too; the codec follows the file extension)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+def read_delivery(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """A table as delivered, with its declared columns and ``unreadable_line``, NULL for lines that could be read.
+
+    The file or folder name tells the format: JSON lines (``.json``, ``.jsonl``), CSV with a
+    header line (``.csv``), each also compressed (``.bz2``, ``.gz``, ``.zst``), or else Parquet.
+    """
+    plain = path.rstrip("/").lower()
+    for ending in (".bz2", ".gz", ".zst"):
+        plain = plain.removesuffix(ending)
+    schema = SCHEMAS[name]
+    if plain.endswith((".json", ".jsonl")):
+        return read_json(spark, path, schema)
+    if plain.endswith(".csv"):
+        return read_csv(spark, path, schema)
+    return spark.read.schema(schema).parquet(path).withColumn(UNREADABLE, F.lit(None).cast("string"))
+
+
+def _with_unreadable(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(UNREADABLE, T.StringType())])
+
+
+def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """JSON lines with declared types; lines that do not fit are kept whole in ``unreadable_line``."""
+    return spark.read.schema(_with_unreadable(schema)).option("columnNameOfCorruptRecord", UNREADABLE).json(path)
+
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """CSV with a header line and declared types; lines that do not fit are kept whole in ``unreadable_line``.
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """CSV with a header line; types come from ``schema`` or, when omitted, inference."""
-    reader = spark.read.option("header", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    Quoted values may hold line breaks and doubled quotes; a quoted empty value is empty text, a bare one NULL.
+    """
+    return (spark.read.schema(_with_unreadable(schema)).option("columnNameOfCorruptRecord", UNREADABLE)
+            .options(header="true", multiLine="true", escape='"', nullValue="\0").csv(path))  # by default empty text reads as NULL too
