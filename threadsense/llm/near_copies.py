@@ -1,4 +1,4 @@
-"""Join texts whose sets of word n-grams have a Jaccard similarity of at least a threshold, exactly.
+"""Join texts whose sets of word n-grams have a Jaccard similarity of at least a threshold.
 
 All n-grams stand in one global order, that of their hashes. Two similar texts
 must share some of their first n-grams in that order; these lead to candidate
@@ -11,7 +11,8 @@ them are similar to, and the one with the smallest set. If two texts are similar
 each other, but not both to the smallest, they have n-grams in common that it lacks:
 were all their common n-grams in a set no larger than theirs, both would be similar
 to it. So the next round looks for n-grams that a hub lacks and that texts of two
-components share, and so on until a round joins no more components.
+components share, and so on until a round joins no more components. Every link is checked exactly;
+a link that only a further round would have brought up can stay unseen.
 """
 
 from __future__ import annotations
