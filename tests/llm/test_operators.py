@@ -101,6 +101,22 @@ def test_licences(spark):
                     4: [(0, 3, "reserved", True), (3, 6, "reserved", True)], 5: [], 6: []}
 
 
+def assert_near_copies(spark, texts):
+    """The components are those of all pairs."""
+    sets = []
+    for t in texts:
+        w = (t or "").encode().lower().split()
+        sets.append({tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set())
+    least = list(range(len(texts)))
+    for _ in texts:
+        for a, x in enumerate(sets):
+            for b in range(a):
+                if x and 100 * len(x & sets[b]) >= 80 * len(x | sets[b]):
+                    least[a] = least[b] = min(least[a], least[b])
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.near_copy_components(table(spark, texts)).collect()}
+    assert got == {k: (len(s), least[k]) for k, s in enumerate(sets)}
+
+
 def test_near_copies_equal_brute_force(spark):
     texts = list(ODD)
     for group in range(6):  # copies with some words changed, and copies of these
@@ -115,18 +131,16 @@ def test_near_copies_equal_brute_force(spark):
     for k in range(4):  # two near copies, and a long text that holds one of them whole
         part = words(300 + k, 80)
         texts += [" ".join(part), " ".join(["changed", *part[1:]]), " ".join(part + words(400 + k, 60))]
-    sets = []
-    for t in texts:
-        w = (t or "").encode().lower().split()
-        sets.append({tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set())
-    least = list(range(len(texts)))
-    for _ in texts:
-        for a, x in enumerate(sets):
-            for b in range(a):
-                if x and 100 * len(x & sets[b]) >= 80 * len(x | sets[b]):
-                    least[a] = least[b] = min(least[a], least[b])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.near_copy_components(table(spark, texts)).collect()}
-    assert got == {k: (len(s), least[k]) for k, s in enumerate(sets)}
+    assert_near_copies(spark, texts)
+
+
+def test_near_copies_among_excerpts_and_collections(spark):
+    articles = [words(1008 + k, 200) for k in range(2)]
+    texts = [" ".join(articles[0] + articles[1])]
+    for article in articles:  # its near copies share their passages with the halves and with the collection
+        texts += [" ".join([*article[:k], "changed", *article[k + 1:]]) for k in (113, 87)]
+        texts += [" ".join(article[:130]), " ".join(article[70:])]
+    assert_near_copies(spark, texts)
 
 
 def test_components(spark):

@@ -5,18 +5,18 @@ must share some of their first n-grams in that order; these lead to candidate
 pairs. For the pairs, the order is cut into fragments, the common n-grams are
 counted fragment by fragment, and the counts are summed for each pair.
 
-Groups of near copies are not expanded into all pairs. Texts that share an
-n-gram are compared with two hubs among them: the most central one, which most of
-them are similar to, and the one with the smallest set. If two texts are similar to
-each other, but not both to the smallest, they have n-grams in common that it lacks:
-were all their common n-grams in a set no larger than theirs, both would be similar
-to it. So the next round looks for n-grams that a hub lacks and that texts of two
-components share, and so on until a round joins no more components. Every link is checked exactly;
-a link that only a further round would have brought up can stay unseen.
+Groups of near copies are not expanded into all pairs. Texts of like size that share an
+n-gram are first compared with the most central one among them, which most of them are
+similar to. That joins most groups. Hubs that were compared with all texts of their n-gram
+are done with it, and n-grams whose other texts stand in one component are settled. Once
+hubs settle little more, every open pair of texts from two components that shares enough
+n-grams is compared, so no link between components stays unseen.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -70,67 +70,105 @@ def _summaries(docs: DataFrame, percent: int, n: int) -> DataFrame:
     return docs.mapInArrow(run, f"id {kind}, code long, size long, least long, keys array<long>")
 
 
-def _shared_keys(entries: DataFrame, roots: DataFrame | None = None) -> DataFrame:
-    """``space, key, code, size, pull``: the rarer keys of sets that may have a partner, from entries with ``least`` too.
+def _shared_keys(entries: DataFrame) -> DataFrame:
+    """``key, code, size, pull, ahead``: the rarer keys of sets that may have a partner, from entries with ``least`` too.
+
+    ``ahead`` counts the set's shared keys from this one on, the rarest first.
 
-    Within one ``space``, similar sets share ``least`` keys at least. So one of them is left
+    Similar sets share ``least`` keys at least. So one of them is left
     even if each set gives up its ``least`` - 1 most frequent keys, which keeps passages that many
-    texts hold from bringing them together. Sets with fewer shared keys have no partner. With the
-    ``roots`` of earlier links, only keys that two components share count.
+    texts hold from bringing them together. Sets with fewer shared keys have no partner.
     """
-    root = F.col("code")
-    if roots is not None:
-        entries = entries.join(roots.withColumnRenamed("node", "code"), "code", "left")
-        root = F.coalesce("root", "code")
-    shared = (entries.groupBy("space", "key").agg(F.count("*").alias("heat"), F.min(root).alias("a"), F.max(root).alias("b"))
-              .where("a < b").select("space", "key", "heat"))
-    own = (entries.join(shared, ["space", "key"]).groupBy("space", "code")
+    shared = (entries.groupBy("key").agg(F.count("*").alias("heat"), F.min("code").alias("a"), F.max("code").alias("b"))
+              .where("a < b").select("key", "heat"))
+    own = (entries.join(shared, "key").groupBy("code")
            .agg(F.sort_array(F.collect_set(F.struct("heat", "key"))).alias("keys"), F.max("least").alias("least"), F.max("size").alias("size"),
                 F.sum("heat").alias("pull"))  # the set with the most shared keys is the likeliest centre of a group
            .where(F.size("keys") >= F.col("least")))
-    kept = own.select("space", "code", "size", "pull",
-                      F.explode(F.slice("keys", F.lit(1), (F.size("keys") - F.col("least") + 1).cast("int"))).alias("k"))
-    return stored(kept.select("space", "code", "size", "pull", F.col("k.key").alias("key")), "shared-ngrams")
+    kept = own.select("code", "size", "pull", F.size("keys").alias("n"),
+                      F.posexplode(F.slice("keys", F.lit(1), (F.size("keys") - F.col("least") + 1).cast("int"))).alias("place", "k"))
+    return stored(kept.select("code", "size", "pull", F.col("k.key").alias("key"), (F.col("n") - F.col("place")).alias("ahead")), "shared-ngrams")
+
+
+def _banded(kept: DataFrame, percent: int) -> DataFrame:
+    """Each entry in two ``band``s of sizes, so that any two sets of like size (see ``_like_size``) share one."""
+    band = F.floor(F.log("size") / math.log(100 / percent)) if percent < 100 else F.col("size")
+    return kept.withColumn("band", F.explode(F.array(band, band + 1) if percent < 100 else F.array(band)))
+
 
+def _like_size(a: str, b: str, percent: int):
+    """Whether sets of these sizes can be similar: the smaller one may be all that they have in common."""
+    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
-def _hub_pairs(kept: DataFrame) -> DataFrame:
-    """Distinct pairs of a ``hub`` and a ``member``: each key's sets with the smallest and with the most central of them."""
-    hubs = (kept.groupBy("space", "key").agg(F.min(F.struct("size", "code")).alias("smallest"), F.max(F.struct("pull", "code")).alias("centre"),
-                                             F.count("*").alias("n")).where("n > 1"))
-    return (kept.join(hubs, ["space", "key"])
-            .select(F.explode(F.array("smallest.code", "centre.code")).alias("hub"), F.col("code").alias("member"))
-            .where("hub <> member").distinct())
+
+def _pairs(joined: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of like size from ``x``, ``y`` and their sizes."""
+    return (joined.where("x <> y").where(_like_size("x_size", "y_size", percent))
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs with ``linked`` and ``new``, the member's n-grams that the hub lacks."""
-    members = sets.select(F.col("code").alias("member"), F.col("size").alias("member_size"), "fragment", F.col("grams").alias("member_grams"))
-    hubs = sets.select(F.col("code").alias("hub"), F.col("size").alias("hub_size"), "fragment", F.col("grams").alias("hub_grams"))
-    parts = (pairs.join(members, "member").join(hubs, ["hub", "fragment"])
-             .select("hub", "member", "hub_size", "member_size",
-                     F.size(F.array_intersect("hub_grams", "member_grams")).alias("common"),
-                     F.array_except("member_grams", "hub_grams").alias("new")))
-    sums = parts.groupBy("hub", "member", "hub_size", "member_size").agg(
-        F.sum("common").alias("common"), F.flatten(F.collect_list("new")).alias("new"))
-    union = F.col("hub_size") + F.col("member_size") - F.col("common")
-    return sums.select("hub", "member", F.col("member_size").alias("size"), (F.col("common") * 100 >= union * percent).alias("linked"), "new")
-
-
-def _differences(compared: DataFrame, percent: int) -> DataFrame:
-    """The new n-grams of each hub's members, for hubs with several members that are not all linked."""
-    unsettled = compared.groupBy("hub").agg(F.count("*").alias("n"), F.min("linked").alias("all")).where("n > 1 and not `all`").select("hub")
-    # A similar set lacks at most this many of a set's n-grams and so shares the other new ones.
-    most = F.floor(F.col("size") * (100 - percent) / 100)
-    return (compared.join(unsettled, "hub").where(F.size("new") > 0)
-            .select(F.col("hub").alias("space"), F.col("member").alias("code"), "size",
-                    F.greatest(F.lit(1).cast("long"), F.size("new") - most).alias("least"), F.explode("new").alias("key")))
-
-
-def _apart(links: DataFrame, roots: DataFrame) -> DataFrame:
-    """The links that join two components."""
-    for end in ("a", "b"):
-        links = links.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
-    return links.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
+    """The pairs with ``linked``."""
+    one, other = (sets.select(F.col("code").alias(end), F.col("size").alias(f"{end}_size"), "fragment", F.col("grams").alias(f"{end}_grams"))
+                  for end in ("a", "b"))
+    parts = (pairs.join(one, "a").join(other, ["b", "fragment"])
+             .select("a", "b", "a_size", "b_size", F.size(F.array_intersect("a_grams", "b_grams")).alias("common")))
+    sums = parts.groupBy("a", "b", "a_size", "b_size").agg(F.sum("common").alias("common"))
+    union = F.col("a_size") + F.col("b_size") - F.col("common")
+    return sums.select("a", "b", (F.col("common") * 100 >= union * percent).alias("linked"))
+
+
+def _unsettled(entries: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """Entries of keys that two components share, with their ``root`` and whether it is ``main``, the key's largest component."""
+    if roots is None:
+        entries = entries.withColumn("root", F.col("code"))
+    else:
+        entries = entries.join(roots.withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("root", "code"))
+    parts = entries.groupBy("band", "key", "root").agg(F.count("*").alias("n"))
+    shared = parts.groupBy("band", "key").agg(F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("parts")).where("parts > 1")
+    return (entries.join(shared.select("band", "key", F.col("most.root").alias("most")), ["band", "key"])
+            .withColumn("main", F.col("root") == F.col("most")).drop("most"))
+
+
+def _open_pairs(entries: DataFrame) -> int:
+    """How many pairs of an entry outside its key's largest component and any other entry there are."""
+    keys = entries.groupBy("band", "key").agg(F.count("*").alias("n"), F.count_if(~F.col("main")).alias("minor"))
+    return keys.agg(F.sum(F.col("n") * F.col("minor"))).first()[0] or 0
+
+
+def _links(kept: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+    """``node`` and ``root`` of all sets that are linked with another, from the keys ``kept``; None if there are none."""
+    few = kept.count()
+    entries = _banded(kept, percent).withColumn("root", F.col("code"))
+    seen = links = roots = None
+    still_open, last = math.inf, False
+    while True:
+        if last:
+            others = entries.where("not main")
+        else:
+            others = (entries.groupBy("band", "key").agg(F.max(F.struct("pull", "code", "size", "root", "ahead")).alias("hub"), F.count("*").alias("n"))
+                      .where("n > 1").select("band", "key", "hub.*"))
+        others = others.select("band", "key", F.col("code").alias("x"), F.col("size").alias("x_size"), F.col("root").alias("x_root"),
+                               F.col("ahead").alias("x_ahead"))
+        joined = entries.withColumnsRenamed({"code": "y", "size": "y_size"}).join(others, ["band", "key"])
+        across = joined.where("root <> x_root")
+        if last:  # from the rarest key that two similar sets share on, both hold all that they have in common
+            across = across.where(F.least("ahead", "x_ahead") * (100 + percent) >= (F.col("x_size") + F.col("y_size")) * percent)
+        pairs = _pairs(across, percent)
+        pairs = stored(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"), "pairs")
+        compared = stored(_compare(pairs, sets, percent), "compared")
+        seen = pairs if seen is None else seen.unionAll(pairs)
+        found = compared.where("linked").select("a", "b")
+        more = not found.isEmpty()
+        if more:
+            links = found if links is None else links.unionAll(found)
+            roots = stored(connected_components(links), "components")
+        if last:
+            return roots
+        rest = joined.where("x <> y").select("band", "key", F.col("y").alias("code"), F.col("y_size").alias("size"), "pull", "ahead")
+        entries = stored(_unsettled(rest, roots), "open-ngrams")
+        before, still_open = still_open, _open_pairs(entries)
+        last = not more or still_open <= few or 2 * still_open > before
 
 
 def near_copy_components(df: DataFrame, percent: int = 80, n: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -146,8 +184,7 @@ def near_copy_components(df: DataFrame, percent: int = 80, n: int = 5, id_column
             .select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text")))
     rows = stored(_summaries(docs, percent, n), "ngram-sets")
     classes = rows.where("size > 0").groupBy("code").agg(F.min("id").alias("id"))
-    space = F.lit(0).cast("long").alias("space")
-    first = _shared_keys(rows.select(space, "code", "size", "least", F.explode("keys").alias("key")))
+    first = _shared_keys(rows.select("code", "size", "least", F.explode("keys").alias("key")))
 
     # The whole sets of the texts that have a partner to be compared with, one text for each set.
     common = first.groupBy("key").agg(F.min("code").alias("a"), F.max("code").alias("b")).where("a < b").select("key")
@@ -157,19 +194,7 @@ def near_copy_components(df: DataFrame, percent: int = 80, n: int = 5, id_column
 
     # Among these, whole sets tell more than first n-grams: a text whose n-grams are too often its own has no partner.
     least = F.ceil(F.col("size") * percent / 100)
-    entries = sets.select(space, "code", "size", least.alias("least"), F.explode("grams").alias("key"))
-    links = roots = None
-    while True:
-        pairs = stored(_hub_pairs(_shared_keys(entries, roots)), "pairs")
-        compared = stored(_compare(pairs, sets, percent), "compared")
-        found = compared.where("linked").select(F.col("hub").alias("a"), F.col("member").alias("b"))
-        if roots is not None:
-            found = _apart(found, roots)
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionAll(found)
-        roots = stored(connected_components(links), "components")
-        entries = _differences(compared, percent)
+    roots = _links(_shared_keys(sets.select("code", "size", least.alias("least"), F.explode("grams").alias("key"))), sets, percent)
     own = classes.withColumn("root", F.col("code"))
     if roots is not None:
         own = classes.join(roots.withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("root", "code"))
