@@ -27,9 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, that with the smallest id; documents without an id stay."""
-    copies = near_copies.near_copy_components(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies, that with the smallest id; one without an id only if all lack it.
+
+    ``docs`` is read from files: a row's place in them tells it from others with the same id.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_metadata.file_path").alias("file"),
+                     F.col("_metadata.row_index").alias("row"))
+    rows = docs.withColumn("place", place)
+    copies = near_copies.near_copy_components(rows, id_column="place").where("component_id <> place")
+    copies = copies.select(F.col("place.file").alias("file"), F.col("place.row").alias("row"))
+    same = (F.col("place.file") == F.col("file")) & (F.col("place.row") == F.col("row"))
+    return rows.join(copies, same, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -190,6 +190,16 @@ def test_main_text(spark):
     assert (got[41], got[42], got[43]) == ("", "", "plain & simple")
 
 
+def test_pipeline_keeps_one_row_of_each_group(spark, scratch):
+    import corpus_pipeline
+    base = words(3000, 60)
+    near, other = " ".join(["changed", *base[1:]]), " ".join(words(3001, 60))
+    rows = [(1, " ".join(base)), (1, " ".join(base)), (2, near), (2, other), (None, near), (None, "only this one"), (None, "only this one"), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{scratch}/documents.parquet")
+    kept = corpus_pipeline.drop_near_copies(spark, spark.read.parquet(f"{scratch}/documents.parquet"), scratch)
+    assert {tuple(r) for r in kept.collect()} == {(1, " ".join(base)), (2, other), (None, "only this one"), (None, None)} and kept.count() == 4
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], TEXT)
     pieces = f"{TOKENIZERS}/piece_bpe_32k.model"
