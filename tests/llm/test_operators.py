@@ -190,6 +190,16 @@ def test_main_text(spark):
     assert (got[41], got[42], got[43]) == ("", "", "plain & simple")
 
 
+def test_main_text_in_wrappers_named_after_surroundings():
+    text = "".join(f"<p>{' '.join(words(k, 40))}, and so on.</p>" for k in range(5))
+    # made-up pages whose wrappers are named after what they hold beside the article
+    pages = [f"<body class='no-sidebar'>{text}</body>", f"<body><div class='page has-sidebar'>{text}<div class='sidebar'>Aside</div></div></body>",
+             f"<body><article class='post comments-open'>{text}</article><div class='comments'><p>Nice!</p></div></body>"]
+    for page in pages:
+        got = main_text.main_text(page, [])
+        assert got.count("and so on.") == 5 and "Aside" not in got and "Nice" not in got
+
+
 def test_pipeline_keeps_one_row_of_each_group(spark, scratch):
     import corpus_pipeline
     base = words(3000, 60)

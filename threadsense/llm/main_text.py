@@ -32,6 +32,10 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 ARTICLE = {"article", "main"}
 AROUND = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 ARTICLE_WORDS = {"article", "main", "content", "post", "entry", "story", "body", "text"}
+#: Attributes of these elements tell of the page's or the article's layout.
+WHOLE = ARTICLE | {"html", "body"}
+#: An element with so many times the plain text of the rest of the page wraps the article.
+WRAPPER = 4
 AROUND_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
                 "cookies", "disclaimer", "disqus", "footer", "header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation",
                 "newsletter", "notice", "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social",
@@ -41,12 +45,13 @@ FEATURES = ("within_around", "article", "within_article", "links", "letters", "d
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "around", "article", "letters", "linked", "stops", "tags", "depth")
+    __slots__ = ("tag", "parent", "children", "around", "named", "article", "letters", "linked", "stops", "tags", "depth")
 
     def __init__(self, tag, parent, attributes=()):
         words = {w for k, v in attributes if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
         self.tag, self.parent, self.children = tag, parent, []
-        self.around = tag in AROUND or bool(words & AROUND_WORDS)
+        self.named = tag not in AROUND | WHOLE and bool(words & AROUND_WORDS)
+        self.around = tag in AROUND or self.named
         self.article = tag in ARTICLE or bool(words & ARTICLE_WORDS) and not self.around
         self.letters = self.linked = self.stops = 0
         self.tags, self.depth = 1, parent.depth + 1 if parent else 0
@@ -62,9 +67,28 @@ class PageReader(HTMLParser):
         self.feed(html)
         self.close()
         self._end_block()
+        plain = [max(0, e.letters - e.linked) for e in self.elements]
         for e in reversed(self.elements[1:]):
             for name in ("letters", "linked", "stops", "tags"):
                 setattr(e.parent, name, getattr(e.parent, name) + getattr(e, name))
+        self._clear_wrappers(plain)
+
+    def _clear_wrappers(self, plain: list[int]) -> None:
+        """Elements that hold nearly all of the page's plain text surround nothing, whatever their attributes say.
+
+        Text in other elements of this kind does not count as the rest of the page.
+        """
+        nearest, own = {}, Counter()
+        for e, letters in zip(self.elements, plain, strict=True):
+            nearest[id(e)] = e if e.around or not e.parent else nearest[id(e.parent)]
+            own[id(nearest[id(e)])] += letters
+        rest = {id(self.elements[0]): 0}
+        for e in self.elements[1:]:
+            if e.around:
+                holder = id(nearest[id(e.parent)])
+                rest[id(e)] = rest[holder] + own[holder]
+                if e.named and WRAPPER * rest[id(e)] < e.letters - e.linked:
+                    e.around = False
 
     def _end_block(self):
         text = " ".join("".join(self._text).split())
