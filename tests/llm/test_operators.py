@@ -176,6 +176,14 @@ def test_benchmark_passages(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [k for k in range(len(texts)) if k not in (20, 21, 22)]
 
 
+def test_texts_shorter_than_a_benchmark_item():
+    for n in range(15, 60):
+        item = words(2000 + n, n)
+        index = decontamination.ItemIndex([(n, " ".join(item).encode())])
+        found, other = index.search([" ".join(item[:-1]).encode(), " ".join(item[:n // 2]).encode()], 0.8)
+        assert [x["item_id"] for x in found] == [n] and not other
+
+
 def test_main_text(spark):
     page = ("<html><head><title>t</title></head><body><nav><ul><li><a href='/'>Home</a><li><a href='/b'>News</a></ul></nav>"
             "<div class='cookie-notice'><p>We use cookies.</p></div><{0}><h1>Title {1}</h1><p>First  part &amp; more,\nwith words.<br>Next."

@@ -106,7 +106,8 @@ class ItemIndex:
 
     def _search_text(self, grams: np.ndarray, hits: np.ndarray, least: float) -> dict[int, tuple[float, int]]:
         best: dict[int, tuple[float, int]] = {}
-        for size in np.unique(self.sizes[self.sizes <= len(grams)]):
+        sizes = np.minimum(self.sizes, len(grams))  # a text shorter than an item is one window
+        for size in np.unique(sizes):
             # Starts of the windows of this size that hold a known n-gram.
             edge = np.zeros(len(grams) + 1, np.int64)
             np.add.at(edge, np.maximum(hits - size + 1, 0), 1)
@@ -117,7 +118,7 @@ class ItemIndex:
                 pieces = np.split(part, np.flatnonzero(np.diff(part) > 1) + 1)
                 codes = np.concatenate([self._window_codes(grams[p[0]:p[-1] + size], size) for p in pieces])
                 for window, item in zip(*self.near(codes), strict=True):
-                    if self.sizes[item] == size:
+                    if sizes[item] == size:
                         at = part[window]
                         similarity = self.similarity(grams[at:at + size], self.items[item][1])
                         if similarity >= least and (-similarity, at) < (-best.get(item, (0, 0))[0], best.get(item, (0, 0))[1]):
@@ -144,8 +145,8 @@ def find_benchmark_passages(df: DataFrame, benchmark: DataFrame, least: float =
     ``benchmark`` has ``item_id`` and ``text``. Words are letters, digits and characters
     beyond ASCII; A-Z count as lower case. ``first_word`` is the place of the most
     similar window, the first among equals. Items of fewer than five words are too
-    common to tell anything and are not looked for; texts shorter than an item do not
-    hold it. Null texts hold nothing. Repeated rows are each searched. Other columns
+    common to tell anything and are not looked for; a text shorter than an item is
+    compared with it as a whole. Null texts hold nothing. Repeated rows are each searched. Other columns
     are ignored. Nothing is shuffled.
     """
     rows = df.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
