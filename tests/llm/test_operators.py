@@ -53,6 +53,16 @@ def test_lattice_sums_all_segmentations():
     assert np.isfinite(grid.log_probability(tried)).all()
 
 
+def test_lattice_learns_from_long_words():
+    grid = lattice.Lattice({b" a": .3, b" ab": .1, b"a": .1, b"b": .2, b"ab": .2, b" ": .1})
+    for n in (10, 40, 3000):
+        counts = grid.expected_counts([b"ab" * n])
+        assert np.isclose(sum(c * len(p) for c, p in zip(counts, grid.pieces, strict=True)), 2 * n + 1)
+    one = np.zeros(len(grid.pieces) + 1)
+    grid._count_long(b" " + b"ab" * 40, one)
+    assert np.allclose(one[:-1], grid.expected_counts([b"ab" * 40]))
+
+
 def test_lattice_scores(spark):
     texts = [*ODD, *(" ".join(words(k, 50)) for k in range(20))]
     rows = lattice.score_texts(table(spark, texts), f"{TOKENIZERS}/piece_bpe_32k.model", trained="doc_id % 3 <> 0").collect()

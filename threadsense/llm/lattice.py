@@ -26,7 +26,9 @@ from threadsense.llm.words import as_bytes, mix
 COMMON_WORDS = 100_000
 MAX_COMMON_BYTES = 64
 HELD_WORDS = 400_000
-_LONG_WORD = 64
+_LONG_WORD = 4096
+#: Bytes of the words that are worked on together.
+_GROUP_BYTES = 1_280_000
 _SALT = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -104,34 +106,49 @@ class Lattice:
         for k, word in enumerate(words):
             by_size[len(word)].append(k)
         for n, all_places in by_size.items():
-            for a in range(0, len(all_places), 20_000):
-                yield n, all_places[a:a + 20_000]
+            step = min(20_000, _GROUP_BYTES // (n + 1) + 1)
+            for a in range(0, len(all_places), step):
+                yield n, all_places[a:a + step]
 
     def log_probability(self, words: list[bytes]) -> np.ndarray:
         """Natural log of each word's marginal probability, without that of the text's end."""
         out = np.zeros(len(words))
         for n, places in self._groups(words):
             if n + 1 > _LONG_WORD:
-                out[places] = [self._long(b" " + words[k]) for k in places]
+                out[places] = [self._long(b" " + words[k])[-1] for k in places]
                 continue
             rows = np.frombuffer(b"".join([b" " + words[k] for k in places]), np.uint8).reshape(-1, n + 1)
             out[places] = self._forward(self._arcs(rows), len(places), n + 1)[-1]
         return out
 
-    def _long(self, word: bytes) -> float:
+    def _long(self, word: bytes) -> list[float]:
+        """The forward sums of one word, with little memory."""
         alpha = [0.0]
         for end in range(1, len(word) + 1):
             ways = [alpha[end - size] + self.logs[i] for size in self.sizes if size <= end
                     and (i := self.ids.get(word[end - size:end])) is not None]
             top = max(ways)
             alpha.append(top + float(np.log(np.exp(np.array(ways) - top).sum())))
-        return alpha[-1]
+        return alpha
+
+    def _count_long(self, word: bytes, out: np.ndarray) -> None:
+        """Add one word's expected counts to ``out``, with little memory."""
+        alpha, beta = self._long(word), [0.0] * (len(word) + 1)
+        for start in range(len(word) - 1, -1, -1):
+            arcs = [(i, self.logs[i] + beta[start + size]) for size in self.sizes if start + size <= len(word)
+                    and (i := self.ids.get(word[start:start + size])) is not None]
+            ids, ways = [i for i, _ in arcs], np.array([w for _, w in arcs])
+            top = ways.max()
+            beta[start] = top + float(np.log(np.exp(ways - top).sum()))
+            out[ids] += np.exp(alpha[start] + ways - alpha[-1])
 
     def expected_counts(self, words: list[bytes]) -> np.ndarray:
-        """How often each piece is used in these words, over all segmentations by their probability. Long words take no part."""
+        """How often each piece is used in these words, over all segmentations by their probability."""
         out = np.zeros(len(self.pieces) + 1)
         for n, places in self._groups(words):
             if n + 1 > _LONG_WORD:
+                for k in places:
+                    self._count_long(b" " + words[k], out)
                 continue
             n += 1
             rows = np.frombuffer(b"".join([b" " + words[k] for k in places]), np.uint8).reshape(-1, n)
