@@ -51,10 +51,27 @@ class HeadReport:
     folds: list[dict]
 
 
+# With these, Spark joins the small partitions of a kept table up to the session's advisory size.
+SIZE_BY_BYTES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+                 "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+
+
 def training_features(feats: DataFrame) -> DataFrame:
-    """Persist the training features, which every optimiser iteration reads, in the partitions they come in."""
-    kept = feats.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
+    """Persist the training features in partitions of the session's advisory size.
+
+    Every optimiser step is a job over these partitions, so many tiny ones would cost more than
+    the arithmetic. Spark sizes them by the bytes it measures in the shuffle, not by the cores it has.
+    """
+    conf = feats.sparkSession.conf
+    before = {name: conf.get(name) for name in SIZE_BY_BYTES}
+    for name, value in SIZE_BY_BYTES.items():
+        conf.set(name, value)
+    try:
+        kept = feats.hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
     return kept
 
 

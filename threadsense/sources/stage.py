@@ -11,6 +11,7 @@ writes a new version beside the old ones instead of removing anything.
 from __future__ import annotations
 
 import hashlib
+import json
 import time
 import uuid
 from collections.abc import Callable
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "v-"
 SUCCESS = "_SUCCESS"
+SCHEMA_FILE = "schema.json"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -34,6 +36,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, hpath = _fs(spark, path)
+    stream = fs.create(hpath, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str | None:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
@@ -109,9 +131,11 @@ def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
     Returns the stored table (always read back from storage, which also cuts
     the lineage of what built it) and whether it was reused.
     """
-    df = build()
     reused = latest_version(spark, path) is not None
     if not reused:
+        df = build()
+        # Written first, so that every complete version has it: with its schema stated, an empty stage can be read as well.
+        _write_text(spark, f"{path}/{SCHEMA_FILE}", df.schema.json())
         write_version(df, path, fmt, partition_by=partition_by)
-    # With its schema stated, an empty stage can be read as well.
-    return read_latest(spark, path, fmt, df.schema), reused
+    known = _read_text(spark, f"{path}/{SCHEMA_FILE}")
+    return read_latest(spark, path, fmt, StructType.fromJson(json.loads(known)) if known else None), reused
