@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadsense.session import fresh_work_dir
+
 VERSION_PREFIX = "v-"
 SUCCESS = "_SUCCESS"
 SCHEMA_FILE = "schema.json"
@@ -139,3 +141,8 @@ def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
         write_version(df, path, fmt, partition_by=partition_by)
     known = _read_text(spark, f"{path}/{SCHEMA_FILE}")
     return read_latest(spark, path, fmt, StructType.fromJson(json.loads(known)) if known else None), reused
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new work folder and read it back, so that later steps start from its files."""
+    return materialize(df.sparkSession, fresh_work_dir(df.sparkSession, name), lambda: df)[0]
