@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadsense.llm import (decontamination, lattice, licenses, main_text, near_copies, token_counts, topk, toxicity,
+from threadsense.llm import (byte_bpe, decontamination, lattice, licenses, main_text, near_copies, token_counts, topk, toxicity,
                              url_templates, word_bpe)
 
 CONTEXT_TOKENS = 4096
@@ -86,6 +86,14 @@ def word_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes that they decode to."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    coded = byte_bpe.encode(_table(spark, folder, "documents"), ranks)
+    coded = coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"), "token_ids")
+    return byte_bpe.decode(coded, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold an item of the benchmark."""
     return decontamination.find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
