@@ -1,22 +1,25 @@
 """Encode texts with a byte-level BPE rank file and decode them, merging each distinct word once in the whole corpus.
 
 A task splits a block of texts into pre-tokens and numbers the block's distinct ones. These
-go out with their places and meet the same words of all other blocks: sorted, so that each is
+go out in buckets of a hash and meet the same words of all other blocks, so that each is
 merged once and its token ids go back to every block that holds it. There the texts are put
-together again by place. So a word that stands in a third of all texts costs one row for each
-block, and what crosses the shuffle is each block's vocabulary, not its running text.
+together again by the number at each position. So a word that stands in a third of all texts
+costs one entry for each block, and what crosses the shuffle is each block's vocabulary and
+numbers, not its running text.
 """
 
 from __future__ import annotations
 
 import base64
 import heapq
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +30,10 @@ from threadsense.llm.staging import stored
 #: How texts are split before merging: English endings, letters, digits and signs with a space before them, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 16 << 20
+#: A task holds the distinct words of one bucket at a time.
+BUCKETS = 4096
+#: Stands between packed words, as it is in no UTF-8 text.
+GAP = b"\xff"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -70,66 +77,98 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[lis
         yield block
 
 
-def _split(docs: DataFrame, pattern: str, block_bytes: int) -> DataFrame:
-    """A row for each block of texts: their ids, how many pre-tokens each has, these as numbers, and the ``words`` numbered."""
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers up to 32 bits, compressed; their low bytes stand together, then the next ones, as these repeat more."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _split(docs: DataFrame, pattern: str, block_bytes: int, buckets: int) -> DataFrame:
+    """A row for each block of texts: their ids, how many pre-tokens each has, these as numbers, and the words numbered.
+
+    The most frequent words have the smallest numbers. ``words`` stand in buckets, ``order`` has their numbers.
+    """
     def run(batches):
         find, task = regex.compile(pattern).findall, TaskContext.get().partitionId()
         for k, block in enumerate(_blocks(batches, block_bytes)):
             numbers = defaultdict()
             numbers.default_factory = numbers.__len__
-            texts = [np.fromiter(map(numbers.__getitem__, find(text or "")), np.int32)
+            texts = [np.fromiter(map(numbers.__getitem__, find(text or "")), np.int64)
                      for batch in block for text in batch.column("text").to_pylist()]
+            codes = np.concatenate(texts)
+            rank = np.empty(len(numbers), np.int64)
+            rank[np.argsort(-np.bincount(codes, minlength=len(numbers)), kind="stable")] = np.arange(len(numbers))
+            words = [word.encode() for word in numbers]
+            bucket = np.fromiter((zlib.crc32(word) % buckets for word in words), np.int64, len(words))
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1)).tolist()
+            packed = [{"bucket": int(bucket[order[a]]), "words": zstandard.compress(GAP.join(words[i] for i in order[a:b]))}
+                      for a, b in zip(cuts, [*cuts[1:], len(words)], strict=True)]
             ids = pa.concat_arrays([batch.column("id") for batch in block])
-            codes = pa.compress(np.concatenate(texts).tobytes(), "zstd", asbytes=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([task << 32 | k], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-                 pa.array([list(map(len, texts))], pa.list_(pa.int64())), pa.array([codes], pa.binary()), pa.array([list(numbers)], pa.list_(pa.string()))],
-                names=["block", "ids", "lengths", "codes", "words"])
+                 pa.array([_pack(np.array(list(map(len, texts))))], pa.binary()), pa.array([_pack(rank[codes])], pa.binary()),
+                 pa.array([_pack(rank[order])], pa.binary()), pa.array([packed], pa.list_(pa.struct([("bucket", pa.int32()), ("words", pa.binary())])))],
+                names=["block", "ids", "lengths", "codes", "order", "words"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"block long, ids array<{kind}>, lengths array<long>, codes binary, words array<string>")
+    return docs.mapInArrow(run, f"block long, ids array<{kind}>, lengths binary, codes binary, order binary, words array<struct<bucket:int,words:binary>>")
 
 
 def _merge_words(words: DataFrame, ranks) -> DataFrame:
-    """``block``, ``place`` and ``token_ids`` of ``words``, whose equal words stand one after another."""
+    """The token ids of packed ``words``, and how many each word has. The rows of a bucket stand one after another."""
     def run(batches):
-        last, tokens = None, b""
+        current, known = None, {}
         for batch in batches:
-            out = []
-            for word in batch.column("word").to_pylist():
-                if word != last:
-                    last, tokens = word, np.array(merge(word.encode(), ranks.value), "<u4").tobytes()
-                out.append(tokens)
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("place"), pa.array(out, pa.binary())], names=["block", "place", "token_ids"])
-
-    return words.mapInArrow(run, "block long, place int, token_ids binary")
+            sizes, tokens = [], []
+            for bucket, packed in zip(batch.column("bucket").to_pylist(), batch.column("words").to_pylist(), strict=True):
+                if bucket != current:
+                    current, known = bucket, {}
+                merged = []
+                for word in zstandard.decompress(packed).split(GAP):
+                    if word not in known:
+                        known[word] = merge(word, ranks.value)
+                    merged.append(known[word])
+                sizes.append(_pack(np.array(list(map(len, merged)))))
+                tokens.append(_pack(np.array([token for word in merged for token in word])))
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("bucket"), pa.array(sizes, pa.binary()), pa.array(tokens, pa.binary())],
+                                             names=["block", "bucket", "sizes", "tokens"])
+
+    return words.mapInArrow(run, "block long, bucket int, sizes binary, tokens binary")
 
 
 def _reassemble(block: pa.Table, words: pa.Table) -> pa.Table:
     """The texts of one block as token ids, from its numbered pre-tokens and the token ids of each number."""
-    ids, lengths = block.column("ids").combine_chunks().flatten(), block.column("lengths").combine_chunks().flatten().to_numpy()
-    count = int(lengths.sum())
-    codes = np.frombuffer(pa.decompress(block.column("codes")[0].as_py(), 4 * count, "zstd", asbytes=True), np.int32) if count else np.zeros(0, np.int32)
-    parts = np.empty(words.num_rows, object)
-    parts[words.column("place").to_numpy()] = words.column("token_ids").to_pylist()
-    ends = np.cumsum(lengths)
-    return pa.table({"id": ids, "token_ids": pa.array([b"".join(parts[codes[end - n:end]]) for n, end in zip(lengths, ends, strict=True)], pa.binary())})
+    ids = block.column("ids").combine_chunks().flatten()
+    lengths, codes, order = (_unpack(block.column(name)[0].as_py()) for name in ("lengths", "codes", "order"))
+    parts = np.empty(len(order), object)
+    at = 0
+    for row in words.select(["sizes", "tokens"]).take(np.argsort(words.column("bucket").to_numpy())).to_pylist():
+        tokens, ends = _unpack(row["tokens"]), np.cumsum(_unpack(row["sizes"]))
+        for a, b in zip([0, *ends], ends, strict=False):
+            parts[order[at]] = tokens[a:b].tobytes()
+            at += 1
+    ends = np.cumsum(lengths, dtype=np.int64)
+    return pa.table({"id": ids, "token_ids": pa.array([b"".join(parts[codes[end - n:end]]) for n, end in zip(lengths.tolist(), ends.tolist(), strict=True)], pa.binary())})
 
 
 def encode(df: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, id_column: str = "doc_id", text_column: str = "text",
-           block_bytes: int = BLOCK_BYTES) -> DataFrame:
+           block_bytes: int = BLOCK_BYTES, buckets: int = BUCKETS) -> DataFrame:
     """One row per input row: the id and ``token_ids``, little-endian unsigned 32-bit integers.
 
     A null text counts as empty and has no tokens; repeated rows and rows without an id are each
     encoded; an empty table gives an empty one. Other columns are ignored. Strings that look like
     special tokens are ordinary text. ``rank_file`` must rank every single byte.
-    A task numbers the words of about ``block_bytes`` of text at a time.
+    A task numbers the words of about ``block_bytes`` of text at a time; more ``buckets`` suit a larger corpus.
     """
     ranks = df.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
     docs = df.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    blocks = stored(_split(docs, pattern, block_bytes), "pre-tokens")
-    words = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    merged = _merge_words(words.repartition("word").sortWithinPartitions("word"), ranks)
+    blocks = stored(_split(docs, pattern, block_bytes, buckets), "pre-tokens")
+    words = blocks.select("block", F.inline("words"))
+    merged = _merge_words(words.repartition("bucket").sortWithinPartitions("bucket"), ranks)
     kind = docs.schema["id"].dataType.simpleString()
     coded = (blocks.drop("words").groupBy("block").cogroup(merged.groupBy("block"))
              .applyInArrow(_reassemble, f"id {kind}, token_ids binary"))
