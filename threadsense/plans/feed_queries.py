@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadsense.operators import comments as cm
+from threadsense.plans.comment_table import CommentTable, parsed_feed
 from threadsense.session import fresh_work_dir
 from threadsense.sources import feed, stage, tables
 
@@ -43,13 +44,24 @@ def merged_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.merge_latest(tables.read_comments(spark, data_dir), records)
 
 
-def merge_comment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the feed into the snapshot, store the merged table and quarantine bad lines."""
-    work = fresh_work_dir(spark, "merge")
-    stored = _store_parsed(spark, data_dir, work)
-    merged = cm.merge_latest(tables.read_comments(spark, data_dir), _valid_part(stored))
-    stage.write_version(merged, f"{work}/comments")
-    return stage.read_latest(spark, f"{work}/comments")
+def comment_table(spark: SparkSession, data_dir: str, path: str | None = None) -> CommentTable:
+    """The kept comment table in ``path``, or a new one that starts from the snapshot."""
+    return CommentTable(spark, path or fresh_work_dir(spark, "comment-table"), tables.read_comments(spark, data_dir))
+
+
+def merge_comment_feed(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The comment table after the feed's records were upserted; unusable lines are set aside.
+
+    Given the folder of a ``table``, later runs update it, and the same feed leaves it unchanged.
+    """
+    kept = comment_table(spark, data_dir, table)
+    kept.apply(parsed_feed(tables.read_feed(spark, data_dir)))
+    return kept.rows(cm.MERGED_COLUMNS)
+
+
+def apply_feed_files(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """What each feed file inserted, replaced or left alone in the comment table, which stays in its folder."""
+    return comment_table(spark, data_dir, table).apply(parsed_feed(tables.read_feed(spark, data_dir)))
 
 
 # The feed rules in portable SQL (DuckDB JSON functions): reason per line and typed fields.

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadsense.operators import comments as cm
 from threadsense.plans import feed_queries, training
 from threadsense.session import fresh_work_dir
 from threadsense.sources import tables
@@ -24,10 +25,11 @@ def stream_parse_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The comment table after every arriving record has been upserted, stored as a new version."""
+    """The kept comment table after every micro-batch of arriving records has been upserted."""
     work = fresh_work_dir(spark, "stream-merge")
-    streams.parse_stream(spark, _feed_source(data_dir), work)
-    return streams.compact(spark, tables.read_comments(spark, data_dir), work)
+    table = feed_queries.comment_table(spark, data_dir, f"{work}/table")
+    streams.merge_stream(spark, _feed_source(data_dir), work, table)
+    return table.rows(cm.MERGED_COLUMNS)
 
 
 def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ from threadsense.functions import keys
 from threadsense.operators import comments as cm
 from threadsense.operators import model as ml
 from threadsense.operators import text as text_ops
+from threadsense.plans.comment_table import CommentTable, parsed_feed
 from threadsense.sources import feed, stage, tables
 
 
@@ -82,6 +83,16 @@ def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- merging -------------------------------------------------------------------------
 
+def merge_stream(spark: SparkSession, source: str, out_dir: str, table: CommentTable,
+                 max_files_per_trigger: int | None = None, trigger: str | None = None) -> StreamingQuery | None:
+    """Upsert the records of each micro-batch into a kept comment table. A batch that is replayed changes nothing."""
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.apply(parsed_feed(batch))
+
+    return _run(read_feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(upsert),
+                f"{out_dir}/_checkpoints/merge", trigger)
+
+
 def merged_table(spark: SparkSession, snapshot: DataFrame, out_dir: str) -> DataFrame:
     """The comment table with every record appended so far upserted into it."""
     return cm.merge_latest(snapshot, parsed_records(spark, out_dir))
