@@ -88,13 +88,13 @@ def attach_posts(comments: DataFrame, posts: DataFrame, tag: str = "t3_") -> Dat
     return c.join(p, c["__post_key"] == p["__post_id"], "inner").drop("__post_key", "__post_id")
 
 
-def comment_post_corpus(latest: DataFrame, posts: DataFrame) -> DataFrame:
-    """The analysis corpus: usable latest comments with their post's title and score."""
+def comment_post_corpus(latest: DataFrame, posts: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """The analysis corpus: usable latest comments with their post's title and score, and ``also`` these of their columns."""
     kept = latest.where(usable_body("body"))
     joined = attach_posts(kept, posts)
     return joined.select(
         F.col("id").alias("comment_id"), "link_id", "body", "created_utc", "title",
-        "author_flair_text", "submission_score", F.col("score").alias("comments_score"),
+        "author_flair_text", "submission_score", F.col("score").alias("comments_score"), *also,
     )
 
 
@@ -156,21 +156,52 @@ MERGED_COLUMNS = ["id", "link_id", "author", "body", "created_utc", "retrieved_o
                   "author_flair_text", "forum", "origin"]
 
 
-def merge_latest(snapshot: DataFrame, records: DataFrame) -> DataFrame:
-    """Upsert feed records into a comment snapshot: one row per id, latest retrieved version.
+# The newest version of a comment is the one retrieved last; on a tie a feed record beats the snapshot's, then the later one counts.
+VERSION_ORDER = ["retrieved_on", "__source", "__offset"]
 
-    Candidates are every snapshot row and every feed record. The winner per id
-    has the greatest ``retrieved_on``; on a tie a feed record beats a snapshot
-    row, and among feed records the greatest ``feed_offset`` wins. A snapshot
-    that is itself a merge result keeps its ``origin`` column, so merging the
-    same feed again changes nothing. The choice is one grouped aggregation, so
-    the result does not depend on arrival order or batch boundaries.
-    """
+
+def all_versions(snapshot: DataFrame, records: DataFrame) -> DataFrame:
+    """Every snapshot row and every feed record, with the columns of ``VERSION_ORDER``."""
     value_cols = [c for c in MERGED_COLUMNS if c not in ("id", "origin")]
     base_origin = F.col("origin") if "origin" in snapshot.columns else F.lit("snapshot")
     base = snapshot.select("id", *value_cols, base_origin.alias("origin"),
                            F.lit(0).alias("__source"), F.lit(-1).cast("long").alias("__offset"))
     incoming = records.select("id", *value_cols, F.lit("feed").alias("origin"),
                               F.lit(1).alias("__source"), F.col("feed_offset").alias("__offset"))
-    latest = latest_versions(base.unionByName(incoming), "id", ["retrieved_on", "__source", "__offset"])
-    return latest.select(*MERGED_COLUMNS)
+    return base.unionByName(incoming)
+
+
+def merge_latest(snapshot: DataFrame, records: DataFrame) -> DataFrame:
+    """Upsert feed records into a comment snapshot: one row per id, latest retrieved version.
+
+    A snapshot that is itself a merge result keeps its ``origin`` column, so merging the
+    same feed again changes nothing. The choice is one grouped aggregation, so
+    the result does not depend on arrival order or batch boundaries.
+    """
+    return latest_versions(all_versions(snapshot, records), "id", VERSION_ORDER).select(*MERGED_COLUMNS)
+
+
+def label_agreement(labels: DataFrame, targets: tuple[str, ...] = ("labeldem", "labelgop", "labeldjt")) -> DataFrame:
+    """How far repeated labels of a comment agree, for each target: observed agreement and Krippendorff's alpha (nominal).
+
+    Only labels -1, 0 and 1 count, and only comments with two or more of them. Both follow from how often
+    each comment got each value, so no pairs are formed. Values that cannot be computed are NULL.
+    """
+    values = (-1, 0, 1)
+    counts = labels.where("input_id is not null").groupBy("input_id").agg(
+        *[F.count_if(F.col(t) == v).alias(f"{t} {v}") for t in targets for v in values])
+
+    def one(target):
+        own = [F.col(f"{target} {v}") for v in values]
+        m = own[0] + own[1] + own[2]
+        equal = sum((c * (c - 1) for c in own), F.lit(0)) / (m - 1)
+        add = lambda x: F.coalesce(F.sum(F.when(m > 1, x)), F.lit(0))
+        return F.struct(F.lit(target).alias("target"), F.count_if(m > 1).alias("comments"), add(m).alias("labels"),
+                        add(equal).alias("equal"), *[add(c).alias(f"n{k}") for k, c in enumerate(own)])
+
+    n = F.col("labels")
+    chance = sum((F.col(f"n{k}") * (F.col(f"n{k}") - 1) for k in range(3)), F.lit(0)) / (n * (n - 1))
+    agreement = F.when(n > 0, F.col("equal") / n)
+    return (counts.agg(F.array(*map(one, targets)).alias("found")).select(F.inline("found"))
+            .select("target", "comments", "labels", agreement.alias("agreement"),
+                    F.when((n > 0) & (chance < 1), 1 - (1 - agreement) / (1 - chance)).alias("alpha")))

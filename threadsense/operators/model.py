@@ -145,6 +145,20 @@ def roc_auc(df: DataFrame, score: str, label: str, buckets: int | None = None) -
         F.coalesce(F.col("Q"), F.lit(0.0)).cast("long").alias("negatives"))
 
 
+def threshold_table(scored: DataFrame, score: str, label: str, cuts: tuple[int, ...] = tuple(range(5, 100, 5))) -> DataFrame:
+    """What flagging scores above each cut, in per cent, catches: one pass over the rows for all cuts.
+
+    ``precision`` is NULL if nothing is flagged, ``recall`` if there is nothing to catch.
+    """
+    hit = F.col(label) == 1
+    above = [(cut, F.col(score) > cut / 100) for cut in cuts]
+    found = F.array(*[F.struct(F.lit(cut).alias("cut_pct"), F.count_if(over).alias("flagged"), F.count_if(over & hit).alias("hits")) for cut, over in above])
+    return (scored.agg(F.count("*").alias("rows"), F.count_if(hit).alias("positives"), found.alias("found"))
+            .select("rows", "positives", F.inline("found"))
+            .select("cut_pct", "rows", "positives", "flagged", "hits", F.try_divide("hits", "flagged").alias("precision"),
+                    F.try_divide("hits", "positives").alias("recall")))
+
+
 def binned_roc_auc(df: DataFrame, score: str, label: str, num_bins: int = 1000) -> float | None:
     """Area under the ROC curve from at most ``num_bins`` score bins (MLlib's evaluator)."""
     data = df.select(F.col(score).cast("double").alias("s"), F.col(label).cast("double").alias("y")) \

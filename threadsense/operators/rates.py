@@ -106,6 +106,35 @@ def rates_by_day_and_region(scored: DataFrame, regions: DataFrame) -> DataFrame:
     return out.select("date_created", "state", "n", "pos", "neg")
 
 
+def rate_margins(sample: DataFrame, regions: DataFrame, z: float = 1.96) -> DataFrame:
+    """Rates of a sample overall and per day, weekday and state, with bounds for the same rates of all comments.
+
+    ``net`` is the mean of ``is_pos - is_neg``. The bounds are those of the normal distribution after half a comment
+    was added for each combination of the two flags, which keeps them honest for small groups and rates near 0 or 1.
+    They follow from four counts per group, so they are the same in every run.
+    """
+    names = region_names(regions)
+    counts = (sample.join(names, F.col("author_flair_text") == F.col("__region"), "left")
+              .groupBy(keys.utc_date("created_utc").alias("day"), F.col("__region").alias("state"), "is_pos", "is_neg").agg(F.count("*").alias("n")))
+    groups = {"overall": F.lit("all"), "day": F.col("day").cast("string"), "weekday": F.dayofweek("day").cast("string"), "state": F.col("state")}
+    named = F.explode(F.array(*[F.struct(F.lit(k).alias("report"), v.alias("group_name")) for k, v in groups.items()]))
+    grouped = counts.select(named.alias("g"), "is_pos", "is_neg", "n").where("g.group_name is not null").groupBy("g.report", "g.group_name")
+    sums = grouped.agg(F.sum("n").alias("n"), *[F.sum(F.when((F.col("is_pos") == p) & (F.col("is_neg") == q), F.col("n")).otherwise(0)).alias(f"c{p}{q}")
+                                                for p in (0, 1) for q in (0, 1)])
+
+    def measure(name, value):
+        cells = [(value(p, q), F.col(f"c{p}{q}")) for p in (0, 1) for q in (0, 1)]
+        total = F.col("n") + 2
+        mean = sum((v * (c + 0.5) for v, c in cells), F.lit(0.0)) / total
+        square = sum((v * v * (c + 0.5) for v, c in cells), F.lit(0.0)) / total
+        error = z * F.sqrt((square - mean * mean) / total)
+        rate = sum((v * c for v, c in cells), F.lit(0)) / F.col("n")
+        return F.struct(F.lit(name).alias("measure"), rate.alias("rate"), F.least(rate, mean - error).alias("low"), F.greatest(rate, mean + error).alias("high"))
+
+    measures = F.array(measure("pos", lambda p, q: p), measure("neg", lambda p, q: q), measure("net", lambda p, q: p - q))
+    return sums.select("report", "group_name", "n", F.inline(measures)).select("report", "group_name", "measure", "n", "rate", "low", "high")
+
+
 def rates_by_comment_score(scored: DataFrame) -> DataFrame:
     """Rates per exact comment score; NULL scores form one group."""
     return sentiment_rates(scored, ["comments_score"])

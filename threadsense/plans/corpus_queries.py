@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from threadsense.functions import text as tx
 from threadsense.operators import comments as cm
-from threadsense.operators import rates
+from threadsense.operators import rates, trends
 from threadsense.operators import text as text_ops
 from threadsense.sources import tables
 
@@ -79,6 +79,16 @@ FROM comment_labels
 """
 
 
+def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated hand labels of a comment agree, per label column."""
+    return cm.label_agreement(tables.read_labels(spark, data_dir))
+
+
+def weekly_rising_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten terms per week whose use grew most."""
+    return trends.weekly_rising_terms(comment_post_corpus(spark, data_dir))
+
+
 def daily_comment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw, distinct and corpus comment counts per UTC day."""
     comments = tables.read_comments(spark, data_dir)

@@ -38,12 +38,6 @@ def feed_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.reject_reasons(feed.parse_feed(tables.read_feed(spark, data_dir)))
 
 
-def merged_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The comment snapshot with the feed's valid records upserted (lazy)."""
-    records = feed.valid_records(feed.parse_feed(tables.read_feed(spark, data_dir)))
-    return cm.merge_latest(tables.read_comments(spark, data_dir), records)
-
-
 def comment_table(spark: SparkSession, data_dir: str, path: str | None = None) -> CommentTable:
     """The kept comment table in ``path``, or a new one that starts from the snapshot."""
     return CommentTable(spark, path or fresh_work_dir(spark, "comment-table"), tables.read_comments(spark, data_dir))

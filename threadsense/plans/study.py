@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from threadsense.operators import comments as cm
 from threadsense.operators import model as ml
-from threadsense.operators import rates
+from threadsense.operators import rates, trends
 from threadsense.plans import training
 from threadsense.session import fresh_work_dir
 from threadsense.sources import reports, stage, tables
@@ -120,6 +120,14 @@ def report_csv_export(spark: SparkSession, data_dir: str, scored: DataFrame) ->
     return reports.read_report(spark, path, RATES_SCHEMA)
 
 
+def find_bad_days(spark: SparkSession, data_dir: str, scored: DataFrame, path: str | None = None) -> DataFrame:
+    """Every day with what the crawler lost or replayed; daily rates without the bad days are stored under ``path``."""
+    days = trends.find_bad_days(tables.read_comments(spark, data_dir))
+    bad = days.where("lost or replayed").select(F.col("day").alias("date_created"))
+    stage.write_version(rates.rates_by_day(scored).join(bad, "date_created", "left_anti"), path or f"{fresh_work_dir(spark, 'good-days')}/rates_by_day")
+    return days
+
+
 def _report_tables(scored: DataFrame, regions: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
     return {
         "rates_overall": (rates.rates_overall(scored), []),

@@ -221,6 +221,24 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "head string, fold int, rows bigint, auc double")
 
 
+def evaluate_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each head catches and gets wrong on its test side at every cut-off from 5 to 95 per cent."""
+    _, feats = vocabulary_and_features(labelled_bags(spark, data_dir))
+
+    def one_head(head):
+        label = "label_pos" if head == "positive" else "label_neg"
+        train, test = sampling.keyed_split(feats, "input_id", sampling.SPLIT_SEEDS[head])
+        scored = ml.head_probability(ml.fit_head(train, label), test, "p")
+        return stage.stored(ml.threshold_table(scored, "p", label).select(F.lit(head).alias("head"), "*"), "thresholds")
+
+    try:
+        with ThreadPoolExecutor(max_workers=len(ml.HEADS)) as pool:
+            positive, negative = pool.map(one_head, ml.HEADS)
+    finally:
+        feats.unpersist()
+    return positive.unionAll(negative)
+
+
 def train_sentiment_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train both heads, save them as one bundle and report sizes and held-out AUC."""
     _, reports = train_and_save(spark, data_dir, f"{fresh_work_dir(spark, 'train')}/bundle")
