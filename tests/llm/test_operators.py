@@ -73,7 +73,7 @@ def test_lattice_scores(spark):
         own = [*(texts[r.doc_id] or "").encode().lower().split(), None]
         assert (r.n_tokens, r.train_tokens, r.n_known) == (len(own), n, sum(w in train for w in own))
         assert r.base_score == pytest.approx(sum(np.log10((train.count(w) + 1) / (n + v + 1)) for w in own))
-        assert r.score < 0
+        assert r.score < 0 and np.isfinite(r.score)
 
 
 def test_top_products_equal_brute_force(spark):
@@ -218,6 +218,15 @@ def test_main_text_in_wrappers_named_after_surroundings():
         assert got.count("and so on.") == 5 and "Aside" not in got and "Nice" not in got
 
 
+def test_odd_markup_does_not_stop_a_page():
+    # made-up pages with marked sections that no standard knows
+    text = "<p>" + " ".join(words(1, 40)) + ".</p>"
+    for odd in ("<![foo[ x ]]>", "<![CDATA[ x ]]>", "<![if !IE]>", "<![endif]>"):
+        assert main_text.main_text(f"<body><article>{text}{odd}{text}</article></body>", []).count(".") == 2
+    for unclosed in ("<![ temp [x", "<!", "<![", "<!DOCTYPE"):
+        assert main_text.main_text(f"<body><article>{text}</article></body>{unclosed}", []).count(".") == 1
+
+
 def test_pipeline_keeps_one_row_of_each_group(spark, scratch):
     import corpus_pipeline
     base = words(3000, 60)
@@ -228,6 +237,15 @@ def test_pipeline_keeps_one_row_of_each_group(spark, scratch):
     assert {tuple(r) for r in kept.collect()} == {(1, " ".join(base)), (2, other), (None, "only this one"), (None, None)} and kept.count() == 4
 
 
+def test_pipeline_leaves_other_columns_alone(spark, scratch):
+    import corpus_pipeline
+    text = " ".join(words(3100, 40))
+    rows = [(1, text, "a", "b", 5, "c"), (2, text, "d", "e", 6, "f"), (3, "other", "g", None, 7, "h")]
+    spark.createDataFrame(rows, "doc_id long, text string, place string, file string, row int, code string").write.parquet(f"{scratch}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    assert {tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, scratch).collect()} == {rows[0], rows[2]}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], TEXT)
     pieces = f"{TOKENIZERS}/piece_bpe_32k.model"

@@ -244,9 +244,11 @@ def score_texts(df: DataFrame, vocabulary: str, trained: str | None = None, id_c
     end = (1 - new) * ends / tokens if tokens else 0.5
 
     def word_scores(batch):
-        spelled = new * np.exp(lattice.value.log_probability(as_bytes(batch.column("word"))))
-        whole = (1 - new) * batch.column("known").to_numpy() / max(tokens, 1)
-        return {"word": batch.column("word"), "known": batch.column("known"), "score": np.log10(spelled + whole)}
+        spelled = np.log(new) + lattice.value.log_probability(as_bytes(batch.column("word")))
+        with np.errstate(divide="ignore"):  # a word that was not learnt has no share of its own
+            whole = np.log((1 - new) * batch.column("known").to_numpy() / max(tokens, 1))
+        # Long words are too unlikely for a plain number, so the two ways are added as logarithms.
+        return {"word": batch.column("word"), "known": batch.column("known"), "score": np.logaddexp(spelled, whole) / np.log(10)}
 
     values = stored(map_batches(words, "word", word_scores, "word binary, known long, score double")
                     .withColumn("base", F.log10((F.col("known") + 1) / F.lit(float(tokens + distinct + 1)))), "word-scores")

@@ -90,6 +90,10 @@ class PageReader(HTMLParser):
                 if e.named and WRAPPER * rest[id(e)] < e.letters - e.linked:
                     e.around = False
 
+    def parse_marked_section(self, i, report=1):
+        """Take ``<![`` up to the next ``>`` as a comment, as browsers do, whatever stands in it."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def _end_block(self):
         text = " ".join("".join(self._text).split())
         self._text.clear()
