@@ -41,7 +41,8 @@ def test_round_trip_equals_the_library(spark, library, block_bytes):
     assert got.columns == ["doc_id", "decoded"]
     assert sorted((str(r.doc_id), bytes(r.decoded)) for r in got.collect()) == sorted(
         [(str(row[0]), (row[1] or "").encode()) for row in rows] + [("7", b"same text")])
-    for r in byte_bpe.encode(docs, RANKS).where("doc_id is not null").collect():
+    for r in byte_bpe.encode(docs, RANKS, decoded=True).where("doc_id is not null").collect():
+        assert r.decoded == (texts[r.doc_id] or "").encode()
         assert np.frombuffer(r.token_ids, "<u4").tolist() == library.encode_ordinary(texts[r.doc_id] or "")
 
 
@@ -59,3 +60,9 @@ def test_every_character_splits_as_in_the_library(library):
         if mine != library.encode_ordinary(text):
             apart.append(c)
     assert not apart, (len(apart), apart[:20])
+
+
+def test_texts_are_split_once(spark):
+    coded = byte_bpe.encode(spark.createDataFrame([(1, "some text")], "doc_id long, text string"), RANKS)
+    coded.collect()
+    assert "ReusedExchange" in coded._jdf.queryExecution().executedPlan().toString()

@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadsense.llm.batches import map_batches, small_batches
-from threadsense.llm.staging import stored
 
 #: How texts are split before merging: English endings, letters, digits and signs with a space before them, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -118,6 +117,17 @@ def _split(docs: DataFrame, pattern: str, block_bytes: int, buckets: int) -> Dat
     return docs.mapInArrow(run, f"block long, ids array<{kind}>, lengths binary, codes binary, order binary, words array<struct<bucket:int,words:binary>>")
 
 
+def _words(blocks: DataFrame) -> DataFrame:
+    """The packed words of all blocks, a row for each bucket."""
+    def run(batches):
+        for batch in batches:
+            words = batch.column("words")
+            owner = np.repeat(batch.column("block").to_numpy(), np.diff(words.offsets.to_numpy()))
+            yield pa.RecordBatch.from_arrays([pa.array(owner), *words.flatten().flatten()], names=["block", "bucket", "words"])
+
+    return blocks.mapInArrow(run, "block long, bucket int, words binary")
+
+
 def _merge_words(words: DataFrame, ranks) -> DataFrame:
     """The token ids of packed ``words``, and how many each word has. The rows of a bucket stand one after another."""
     def run(batches):
@@ -140,8 +150,8 @@ def _merge_words(words: DataFrame, ranks) -> DataFrame:
     return words.mapInArrow(run, "block long, bucket int, sizes binary, tokens binary")
 
 
-def _reassemble(block: pa.Table, words: pa.Table) -> pa.Table:
-    """The texts of one block as token ids, from its numbered pre-tokens and the token ids of each number."""
+def _reassemble(block: pa.Table, words: pa.Table, table) -> pa.Table:
+    """The texts of one block as token ids, from its numbered pre-tokens and the token ids of each number; decoded too with a token ``table``."""
     ids = block.column("ids").combine_chunks().flatten()
     lengths, codes, order = (_unpack(block.column(name)[0].as_py()) for name in ("lengths", "codes", "order"))
     parts = np.empty(len(order), object)
@@ -152,13 +162,33 @@ def _reassemble(block: pa.Table, words: pa.Table) -> pa.Table:
             parts[order[at]] = tokens[a:b].tobytes()
             at += 1
     ends = np.cumsum(lengths, dtype=np.int64)
-    return pa.table({"id": ids, "token_ids": pa.array([b"".join(parts[codes[end - n:end]]) for n, end in zip(lengths.tolist(), ends.tolist(), strict=True)], pa.binary())})
+    coded = [b"".join(parts[codes[end - n:end]]) for n, end in zip(lengths.tolist(), ends.tolist(), strict=True)]
+    out = {"id": ids, "token_ids": pa.array(coded, pa.binary())}
+    if table is not None:
+        out["decoded"] = pa.array([_decoded(tokens, table.value) for tokens in coded], pa.binary())
+    return pa.table(out)
+
+
+def _token_table(rank_file: str) -> np.ndarray:
+    """The bytes of each token at the place of its id."""
+    ranks = read_ranks(rank_file)
+    table = np.empty(max(ranks.values()) + 1, object)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return table
+
+
+def _decoded(token_ids: bytes, table: np.ndarray) -> bytes:
+    """The bytes of the tokens, joined with their table in order."""
+    return b"".join(table[np.frombuffer(token_ids, "<u4")])
 
 
 def encode(df: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, id_column: str = "doc_id", text_column: str = "text",
-           block_bytes: int = BLOCK_BYTES, buckets: int = BUCKETS) -> DataFrame:
+           decoded: bool = False, block_bytes: int = BLOCK_BYTES, buckets: int = BUCKETS) -> DataFrame:
     """One row per input row: the id and ``token_ids``, little-endian unsigned 32-bit integers.
 
+    With ``decoded`` there is also a column of that name, which ``decode`` would add.
+
     A null text counts as empty and has no tokens; repeated rows and rows without an id are each
     encoded; an empty table gives an empty one. Other columns are ignored. Strings that look like
     special tokens are ordinary text. ``rank_file`` must rank every single byte.
@@ -166,12 +196,13 @@ def encode(df: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, id_colum
     """
     ranks = df.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
     docs = df.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    blocks = stored(_split(docs, pattern, block_bytes, buckets), "pre-tokens")
-    words = blocks.select("block", F.inline("words"))
-    merged = _merge_words(words.repartition("bucket").sortWithinPartitions("bucket"), ranks)
+    # Both uses of the blocks read all their columns, so Spark shuffles them once and reads that shuffle again.
+    blocks = _split(docs, pattern, block_bytes, buckets).repartition("block")
+    merged = _merge_words(_words(blocks).repartition("bucket").sortWithinPartitions("bucket"), ranks)
     kind = docs.schema["id"].dataType.simpleString()
-    coded = (blocks.drop("words").groupBy("block").cogroup(merged.groupBy("block"))
-             .applyInArrow(_reassemble, f"id {kind}, token_ids binary"))
+    table = df.sparkSession.sparkContext.broadcast(_token_table(rank_file)) if decoded else None
+    coded = blocks.groupBy("block").cogroup(merged.groupBy("block")).applyInArrow(
+        lambda block, words: _reassemble(block, words, table), f"id {kind}, token_ids binary" + ", decoded binary" * decoded)
     return coded.withColumnRenamed("id", id_column)
 
 
@@ -181,15 +212,11 @@ def decode(df: DataFrame, rank_file: str) -> DataFrame:
     The table of tokens, which is as long as the vocabulary, goes to every task and is joined there with
     the ids in order. Bytes need not be valid UTF-8, as a token may hold part of a character. Null ids give null.
     """
-    tokens = sorted((rank, token) for token, rank in read_ranks(rank_file).items())
-    table = np.empty(tokens[-1][0] + 1, object)
-    for rank, token in tokens:
-        table[rank] = token
-    table = df.sparkSession.sparkContext.broadcast(table)
+    table = df.sparkSession.sparkContext.broadcast(_token_table(rank_file))
     others = [name for name in df.columns if name != "token_ids"]
 
     def run(batch):
-        decoded = [None if ids is None else b"".join(table.value[np.frombuffer(ids, "<u4")]) for ids in batch.column("token_ids").to_pylist()]
+        decoded = [None if ids is None else _decoded(ids, table.value) for ids in batch.column("token_ids").to_pylist()]
         return {"kept": batch.column("kept"), "decoded": pa.array(decoded, pa.binary())}
 
     rows = df.select(F.struct(*others).alias("kept"), "token_ids")

@@ -88,10 +88,9 @@ def word_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level token ids and of the bytes that they decode to."""
-    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    coded = byte_bpe.encode(_table(spark, folder, "documents"), ranks)
-    coded = coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"), "token_ids")
-    return byte_bpe.decode(coded, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = byte_bpe.encode(_table(spark, folder, "documents"), _tokenizer("byte_bpe_multi_50k.tiktoken"), decoded=True)
+    return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
