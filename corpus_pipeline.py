@@ -31,13 +31,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     ``docs`` is read from files: a row's place in them tells it from others with the same id.
     """
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_metadata.file_path").alias("file"),
-                     F.col("_metadata.row_index").alias("row"))
-    rows = docs.withColumn("place", place)
-    copies = near_copies.near_copy_components(rows, id_column="place").where("component_id <> place")
-    copies = copies.select(F.col("place.file").alias("file"), F.col("place.row").alias("row"))
-    same = (F.col("place.file") == F.col("file")) & (F.col("place.row") == F.col("row"))
-    return rows.join(copies, same, "left_anti").select(docs.columns)
+    at = docs.metadataColumn("_metadata")
+    place = F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"], at["file_path"].alias("file"), at["row_index"].alias("row"))
+    groups = near_copies.near_copy_components(docs.select(place.alias("place"), "text"), id_column="place")
+    copies = groups.where("component_id <> place").select("place.file", "place.row")
+    return docs.join(copies, (at["file_path"] == copies["file"]) & (at["row_index"] == copies["row"]), "left_anti")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
