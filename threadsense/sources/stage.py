@@ -24,7 +24,7 @@ from threadsense.session import fresh_work_dir
 
 VERSION_PREFIX = "v-"
 SUCCESS = "_SUCCESS"
-SCHEMA_FILE = "schema.json"
+SCHEMA_FILE = "_schema.json"  # Spark skips such names when it reads a folder
 
 
 def _fs(spark: SparkSession, path: str):
