@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from threadsense.llm.staging import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-DEPTH = 4
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -39,8 +38,8 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
 
 
 def path_segments(path: Column) -> Column:
-    """Segments with runs of digits as wildcards; what lies deeper than ``DEPTH`` segments is left out."""
-    return F.slice(F.split(F.regexp_replace(F.regexp_replace(path, "^/", ""), "[0-9]+", "*"), "/"), 1, DEPTH)
+    """All segments of a path, with runs of digits as wildcards."""
+    return F.split(F.regexp_replace(F.regexp_replace(path, "^/", ""), "[0-9]+", "*"), "/")
 
 
 def learn_templates(shapes: DataFrame, min_urls: int = 20, few_values: int = 10, difference: float = 1.96) -> DataFrame:
@@ -48,21 +47,33 @@ def learn_templates(shapes: DataFrame, min_urls: int = 20, few_values: int = 10,
 
     ``shapes`` has these two and the counts ``urls``, ``labelled`` and ``blocked``. Segments with fewer than
     ``min_urls`` URLs become wildcards where more than ``few_values`` of them stand side by side.
+
+    Each round takes the paths below a template on to the next depth at which they have more than ``few_values``
+    values, since all segments before it keep their names. Deep paths that differ little thus end in one round.
     """
-    tree = stored(shapes.withColumn("template", F.lit("")).withColumn("parent", F.lit("")), "url-tree")
-    for level in range(DEPTH):
-        part = F.get("segments", F.lit(level))
-        tree = tree.withColumn("part", part)
+    tree = stored(shapes.withColumn("template", F.lit("")).withColumn("depth", F.lit(0)), "url-tree")
+    unread = F.size("segments") > F.col("depth")
+    while not tree.where(unread).isEmpty():
+        ahead = F.slice("segments", F.col("depth") + 1, F.size("segments"))
+        values = tree.where(unread).select("host", "template", F.posexplode(ahead).alias("ahead", "part")).distinct()
+        wide = (values.groupBy("host", "template", "ahead").agg(F.count("*").alias("values")).where(F.col("values") > few_values)
+                .groupBy("host", "template").agg(F.min("ahead").alias("ahead")))
+        tree = tree.join(wide, ["host", "template"], "left").withColumn("ahead", F.coalesce("ahead", F.size("segments")))
+        kept = F.transform(F.slice("segments", F.col("depth") + 1, F.col("ahead")), lambda part: F.concat(F.lit("/"), part))
+        tree = (tree.withColumn("template", F.concat("template", F.array_join(kept, "")))
+                .withColumn("depth", F.least(F.col("depth") + F.col("ahead"), F.size("segments"))).drop("ahead"))
+        tree = stored(tree.withColumn("part", F.get("segments", F.col("depth"))), "url-tree")  # read several times below
+
         parts = tree.where("part is not null").groupBy("host", "template", "part").agg(F.sum("urls").alias("support"))
         rare = (parts.where(F.col("support") < min_urls).groupBy("host", "template").agg(F.count("*").alias("rare"))
                 .where(F.col("rare") > few_values))
         named = parts.join(rare, ["host", "template"], "left").where((F.col("support") >= min_urls) | F.col("rare").isNull())
         tree = tree.join(named.drop("rare"), ["host", "template", "part"], "left")
         name = F.when(F.col("support").isNotNull(), F.col("part")).otherwise("*")
-        tree = (tree.withColumn("parent", F.when(F.col("part").isNull(), F.col("parent")).otherwise(F.col("template")))
-                .withColumn("template", F.when(F.col("part").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), name)))
-                .drop("part", "support"))
-        tree = stored(tree, "url-tree")  # each level reads the one before several times
+        tree = (tree.withColumn("template", F.when(F.col("part").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), name)))
+                .withColumn("depth", F.col("depth") + F.col("part").isNotNull().cast("int")).drop("part", "support"))
+        tree = stored(tree, "url-tree")
+    tree = tree.withColumn("parent", F.regexp_replace("template", r"/[^/]*\z", ""))
     templates = tree.groupBy("host", "parent", "template").agg(*[F.sum(c).alias(c) for c in ("urls", "labelled", "blocked")])
 
     # Walk along each parent's templates by share of blocked URLs; a significant step starts a new group.
