@@ -72,6 +72,13 @@ def test_learned_reports_match_brute_force(spark, data_root):
     assert keys == sorted(keys)
 
 
+def test_both_scorings_of_a_bundle_share_one_corpus(spark, data_root, monkeypatch):
+    built, full_corpus = [], training.full_corpus
+    monkeypatch.setattr(training, "full_corpus", lambda *given: built.append(given) or full_corpus(*given))
+    training.model_bundle_roundtrip(spark, f"{data_root}/sf0.01")
+    assert len(built) == 1
+
+
 def test_bundle_roundtrip_query(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     rows = training.model_bundle_roundtrip(spark, data_dir).collect()
