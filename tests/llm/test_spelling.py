@@ -38,3 +38,9 @@ def test_groups_equal_all_pairs(spark):
     df = spark.createDataFrame([(t, "x", k) for k, t in enumerate(texts)], "text string, word string, n int")
     assert {tuple(r) for r in spelling.spelling_variants(df).collect()} == brute_force(texts)
     assert spelling.spelling_variants(df.where("text = ''")).collect() == []
+
+
+def test_chunks_are_not_gathered_for_a_broadcast(spark):
+    words = spark.createDataFrame([("aaaaa", 3), ("aaaab", 4)], "word string, n long")
+    plan = spelling.near_words(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

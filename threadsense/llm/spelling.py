@@ -43,8 +43,9 @@ def near_words(words: DataFrame) -> DataFrame:
     """All pairs ``a``, ``b`` of ``words`` that one inserted, deleted or replaced code point tells apart, with their counts, each once."""
     chunks = words.select(F.col("word").alias("a"), F.col("n").alias("a_n"), F.inline(_unedited(0)))
     grams = words.select(F.col("word").alias("b"), F.col("n").alias("b_n"), F.inline(F.concat(_unedited(0), _unedited(1))))
+    # Spark judges the size of this join's sides by the stored words, which are far smaller than their chunks; merging never gathers a side in one place.
     other = (F.char_length("b") > F.char_length("a")) | (F.col("a") < F.col("b"))
-    return (chunks.join(grams, ["size", "quarter", "rest"]).where(other & (F.levenshtein("a", "b", 1) == 1))
+    return (chunks.hint("merge").join(grams, ["size", "quarter", "rest"]).where(other & (F.levenshtein("a", "b", 1) == 1))
             .select("a", "a_n", "b", "b_n").distinct())
 
 
