@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 from threadsense.llm import spelling
+from threadsense.llm.staging import stored
 
 
 def one_edit(a, b):
@@ -41,6 +42,6 @@ def test_groups_equal_all_pairs(spark):
 
 
 def test_chunks_are_not_gathered_for_a_broadcast(spark):
-    words = spark.createDataFrame([("aaaaa", 3), ("aaaab", 4)], "word string, n long")
+    words = stored(spark.createDataFrame([("aaaaa", 3), ("aaaab", 4)], "word string, n long"), "words")
     plan = spelling.near_words(words)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
