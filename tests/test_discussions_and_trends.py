@@ -122,3 +122,10 @@ def test_margins_cover_the_whole(spark):
         days = [r for r in got if r.report == "day" and r.measure == measure]
         assert all(r.low <= r.rate <= r.high and r.n == 200 for r in days)
         assert .9 < sum(r.low <= rate <= r.high for r in days) / len(days) <= 1
+
+
+def test_weekly_counts_are_shuffled_once_to_compare_weeks(spark):
+    rows = [(day * 86400, "same words here") for day in (4, 11, 25)]  # Mondays; the third one's preceding week is empty
+    found = trends.weekly_rising_terms(spark.createDataFrame(rows, "created_utc long, body string"))
+    assert "Union" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(str(r["week_start"]), r["comments"], r["growth"]) for r in found.collect()} == {("1970-01-12", 1, 0.0)}

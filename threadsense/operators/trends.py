@@ -19,11 +19,11 @@ def weekly_rising_terms(corpus: DataFrame, k: int = 10) -> DataFrame:
     week = F.date_trunc("week", keys.utc_date("created_utc")).cast("date").alias("week_start")
 
     def with_last_week(counts: DataFrame, now: str, before: str) -> DataFrame:
-        """Each count next to that of the week before, which is the same count moved on by a week."""
+        """Each count next to that of the week before, or 0."""
         others = [c for c in counts.columns if c not in ("week_start", now)]
-        moved = counts.select(F.date_add("week_start", 7), *others, F.lit(0).cast("long"), F.col(now))
-        both = counts.select("week_start", *others, now, F.lit(0).cast("long").alias(before)).unionAll(moved)
-        return both.groupBy("week_start", *others).agg(F.sum(now).alias(now), F.sum(before).alias(before)).where(F.col(now) > 0)
+        in_order = Window.partitionBy(*others or [F.lit(0)]).orderBy("week_start")  # one row per week
+        follows = F.lag("week_start").over(in_order) == F.date_sub("week_start", 7)
+        return counts.withColumn(before, F.when(follows, F.lag(now).over(in_order)).otherwise(0))
 
     weeks = with_last_week(corpus.groupBy(week).agg(F.count("*").alias("n")), "n", "n0").where("n0 > 0")
     bags = text_ops.with_term_bag(corpus.select(week, "body"), "body", "terms", pad_empty=False)
