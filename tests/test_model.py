@@ -48,6 +48,21 @@ def test_vocabulary_cut_off_is_inclusive(spark):
     assert got == {"ten": 10}
 
 
+def test_vectorizer_sends_its_vocabulary_at_once(spark, monkeypatch):
+    # Made-up terms, some with characters that need escaping.
+    vocab = sorted({f"term{i}" for i in range(2000)} | {'a"b', "a\\b", "a\nb", "a\0b", "né", "\U0001f600", "x y"})
+    client = spark.sparkContext._gateway._gateway_client
+    sent, send = [], client.send_command
+    monkeypatch.setattr(client, "send_command", lambda command, *a, **b: sent.append(1) or send(command, *a, **b))
+    model = ml.vectorizer(vocab)
+    assert len(sent) < 1000
+    monkeypatch.undo()
+    assert list(model.vocabulary) == vocab
+    bags = spark.createDataFrame([(["term7", "a\nb", "term7", "unknown"],)], "terms array<string>")
+    found = model.transform(bags).first()["features"]
+    assert [vocab[i] for i in found.indices] == ["a\nb", "term7"] and found.values.tolist() == [1.0, 1.0]
+
+
 def test_presence_pairs(spark):
     bags = spark.createDataFrame([("r1", ["a", "a", "z"]), ("r2", ["b"])], "id string, terms array<string>")
     vocab = spark.createDataFrame([("a",), ("b",)], "term string")
