@@ -41,6 +41,18 @@ def test_auc_one_class_is_null(spark):
     assert ml.roc_auc(df, "s", "y").first()["auc"] is None
 
 
+@pytest.mark.parametrize("buckets", [1, 8])
+def test_auc_of_each_group_matches_brute_force(spark, buckets):
+    rnd = random.Random(buckets)
+    rows = [(rnd.choice(["a", "b", None]), round(rnd.random(), 2), rnd.randint(0, 1)) for _ in range(400)] + [("one class", 0.5, 1)]
+    found = ml.roc_auc(spark.createDataFrame(rows, "g string, s double, y int"), "s", "y", buckets, by=("g",)).collect()
+    assert sorted(r["g"] for r in found) == ["a", "b", "one class"]
+    for r in found:
+        pairs = [(s, y) for g, s, y in rows if g == r["g"]]
+        assert r["positives"] + r["negatives"] == len(pairs)
+        assert r["auc"] == pytest.approx(brute_auc(pairs), abs=1e-12)
+
+
 def test_vocabulary_cut_off_is_inclusive(spark):
     rows = [(["ten", "nine", "nine"],)] * 9 + [(["ten"],)]
     df = spark.createDataFrame(rows, "terms array<string>")
@@ -148,3 +160,17 @@ def test_cross_validation_folds_cover_rows(spark):
     assert best == 1.0 and [f["fold"] for f in folds] == [1, 2, 3, 4, 5]
     assert sum(f["rows"] for f in folds) == feats.count()
     assert sum(f["auc"] for f in folds) / 5 > 0.6
+
+
+def test_one_query_measures_all_folds_by_the_models_that_have_not_seen_them(spark, monkeypatch):
+    bags = _toy_bags(spark).coalesce(1)
+    feats = ml.vectorizer(["bad", "good", "x", "y"]).transform(bags.withColumn("y", (F.col("labeldjt") == 1).cast("int")))
+    models, measured, fit_heads, roc_auc = [], [], ml.fit_heads, ml.roc_auc
+    monkeypatch.setattr(ml, "fit_heads", lambda *a: models.extend(fit_heads(*a)) or models)
+    monkeypatch.setattr(ml, "roc_auc", lambda *a, **b: measured.append(1) or roc_auc(*a, **b))
+    _, folds = ml.cross_validate(feats, "y", "input_id", 2, 45, reg_params=(1.0, 0.1), max_iter=2)
+    assert len(measured) == 1 and [(f["reg_param"], f["fold"]) for f in folds] == [(1.0, 1), (1.0, 2), (0.1, 1), (0.1, 2)]
+    rows = feats.select(sampling.fold_number("input_id", 2, 45) + 1, "features", "y").collect()
+    for f, model in zip(folds, models):
+        held = [(model.intercept + sum(model.coefficients[int(i)] for i in x.indices), y) for fold, x, y in rows if fold == f["fold"]]
+        assert f["rows"] == len(held) and math.isclose(f["auc"], brute_auc(held), abs_tol=1e-9)
