@@ -7,6 +7,7 @@ import datetime
 import itertools
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -129,3 +130,12 @@ def test_weekly_counts_are_shuffled_once_to_compare_weeks(spark):
     found = trends.weekly_rising_terms(spark.createDataFrame(rows, "created_utc long, body string"))
     assert "Union" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert {(str(r["week_start"]), r["comments"], r["growth"]) for r in found.collect()} == {("1970-01-12", 1, 0.0)}
+
+
+def test_comments_of_a_week_are_counted_together(spark):
+    rows = [(MONDAY - 1, "old"), (MONDAY, "new word"), (MONDAY, "new word"), (MONDAY + 1, None), (None, "undated")]
+    found = trends.weekly_rising_terms(spark.createDataFrame(rows, "created_utc long, body string"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Generate explode.*RepartitionByExpression \[created_utc", plan, re.DOTALL)
+    assert [(str(r.week_start), r.rank, r.term, r.comments) for r in found.collect()] == [
+        ("2018-12-31", 1, "new", 2), ("2018-12-31", 2, "new_word", 2), ("2018-12-31", 3, "word", 2)]

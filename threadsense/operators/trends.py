@@ -26,7 +26,9 @@ def weekly_rising_terms(corpus: DataFrame, k: int = 10) -> DataFrame:
         return counts.withColumn(before, F.when(follows, F.lag(now).over(in_order)).otherwise(0))
 
     weeks = with_last_week(corpus.groupBy(week).agg(F.count("*").alias("n")), "n", "n0").where("n0 > 0")
-    bags = text_ops.with_term_bag(corpus.select(week, "body"), "body", "terms", pad_empty=False)
+    # Comments of the same time are counted in the same task: it then holds each term for a few weeks, not for all.
+    by_time = corpus.select("created_utc", "body").repartitionByRange("created_utc")
+    bags = text_ops.with_term_bag(by_time.select(week, "body"), "body", "terms", pad_empty=False)
     used = text_ops.explode_terms(bags, "terms", "term", distinct=True).where("term <> ''")
     terms = with_last_week(used.groupBy("week_start", "term").agg(F.count("*").alias("comments")), "comments", "comments0")
 
