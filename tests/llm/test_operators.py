@@ -226,6 +226,19 @@ def test_texts_shorter_than_a_benchmark_item():
         assert [x["item_id"] for x in found] == [n] and not other
 
 
+def test_only_items_that_a_text_can_hold_are_looked_for(monkeypatch):
+    phrase = words(3000, 8)  # stands in every item; each item has a length of its own
+    items = [" ".join(words(3001 + k, 10 + k) + phrase + words(3101 + k, 10)) for k in range(20)]
+    index = decontamination.ItemIndex([*((k, item.encode()) for k, item in enumerate(items)), (20, items[5].encode())])
+    sizes, codes = [], index._window_codes
+    monkeypatch.setattr(index, "_window_codes", lambda grams, size: sizes.append(size) or codes(grams, size))
+    around = " ".join(words(3200, 50))
+    texts = [f"{around} {' '.join(phrase)} {around}", f"{around} {items[5]} {around}", "", f"{around} {items[5]} {around}"]
+    found = [[(x["item_id"], x["similarity"], x["first_word"]) for x in one] for one in index.search([t.encode() for t in texts], 0.8)]
+    assert found == [[], [(5, 1.0, 50), (20, 1.0, 50)], [], [(5, 1.0, 50), (20, 1.0, 50)]]
+    assert set(sizes) == {len(items[5].split()) - 4}
+
+
 def test_main_text(spark):
     page = ("<html><head><title>t</title></head><body><nav><ul><li><a href='/'>Home</a><li><a href='/b'>News</a></ul></nav>"
             "<div class='cookie-notice'><p>We use cookies.</p></div><{0}><h1>Title {1}</h1><p>First  part &amp; more,\nwith words.<br>Next."

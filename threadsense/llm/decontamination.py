op9_simhash_decontamination: fingerprint only windows that can match an item

Symptom: The search for benchmark passages spends most of its CPU time on a few texts.
Evidence: A text with one known n-gram was fingerprinted once for every item length in the benchmark (43 lengths), though most items have next to nothing in common with it. The check took 285 CPU seconds a GB on 0.51 GB, 269 of them in Python.
Fix: The n-grams that a whole text shares with an item bound the similarity of all its windows. Lengths at which no item can reach the least similarity are left out; the others are searched as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 331 -> 165 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2437 -> 661 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 72 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 264 -> 121 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 28 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -52,6 +52,11 @@ class ItemIndex:
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.known >> np.uint64(44)] = True
         self.sizes = np.array([len(g) for _, g in self.items])
+        # For each known n-gram, from where to where ``holders`` names the items with it.
+        own = [np.unique(g) for _, g in self.items]
+        self.totals = np.array([self.weigh(g).sum() for g in own])
+        self.edges = np.concatenate(([0], np.cumsum(held)))
+        self.holders = np.repeat(np.arange(len(own)), [len(g) for g in own])[np.argsort(np.concatenate([np.zeros(0, np.uint64), *own]), kind="stable")]
         self.codes = (np.concatenate([_fingerprints(_signs(g, self.weigh(g)).sum(axis=0)[None]) for _, g in self.items])
                       if self.items else np.zeros(0, np.uint64))
         self.blocks = []
@@ -73,6 +78,16 @@ class ItemIndex:
         both, either = np.intersect1d(a, b), np.union1d(a, b)
         return float(self.weigh(both).sum() / self.weigh(either).sum())
 
+    def possible(self, grams: np.ndarray, least: float) -> np.ndarray:
+        """Whether each item can be found in a text with these known n-grams.
+
+        No window shares more with an item than its whole text does, which bounds their similarity.
+        """
+        places = np.unique(np.searchsorted(self.known, grams))
+        holders = [self.holders[self.edges[k]:self.edges[k + 1]] for k in places]
+        shared = np.bincount(np.concatenate(holders), np.repeat(self.weights[places], [len(h) for h in holders]), len(self.items))
+        return shared / self.totals >= least
+
     def near(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a window and an item whose fingerprints lie within the radius."""
         pairs = []
@@ -107,7 +122,7 @@ class ItemIndex:
     def _search_text(self, grams: np.ndarray, hits: np.ndarray, least: float) -> dict[int, tuple[float, int]]:
         best: dict[int, tuple[float, int]] = {}
         sizes = np.minimum(self.sizes, len(grams))  # a text shorter than an item is one window
-        for size in np.unique(sizes):
+        for size in np.unique(sizes[self.possible(grams[hits], least)]):
             # Starts of the windows of this size that hold a known n-gram.
             edge = np.zeros(len(grams) + 1, np.int64)
             np.add.at(edge, np.maximum(hits - size + 1, 0), 1)
