@@ -56,6 +56,22 @@ def test_text_filters(spark):
     assert sorted(kept) == sorted(["great idea /S", "> quoted", "a &gt; b"])
 
 
+def test_only_what_is_read_of_a_comment_is_shuffled(spark):
+    # Made-up comments: an unusable latest version, a repeated row, null values and a comment without its post.
+    rows = [("a", "t3_p", "old text", 1, 10, 5, "Ohio"), ("a", "t3_p", "new text /s", 1, 20, 5, "Ohio"), ("b", "t3_p", "kept", 2, 10, 6, None),
+            ("b", "t3_p", "kept", 2, 10, 6, None), ("c", "t3_p", None, 3, 10, 7, "Iowa"), ("d", None, "lost", 4, 10, 8, "Iowa"),
+            ("e", "t3_p", "&gt; old", None, 10, None, None), ("e", "t3_p", "", None, 20, None, None), ("f", "t3_none", "lost", 5, 10, 9, "Utah")]
+    comments = spark.createDataFrame(rows, "id string, link_id string, body string, created_utc long, retrieved_on long, score long, author_flair_text string")
+    posts = spark.createDataFrame([("p", "title", 3)], "id string, title string, score long")
+    whole = cm.corpus_from_snapshots(comments, posts)
+    assert whole.columns == cm.CORPUS_COLUMNS
+    assert sorted(map(tuple, whole.collect())) == [("b", "t3_p", "kept", 2, "title", None, 3, 6), ("e", "t3_p", "", None, "title", None, 3, None)]
+    bodies = cm.corpus_from_snapshots(comments, posts, columns=["body"])
+    assert sorted(map(tuple, bodies.collect())) == [("",), ("kept",)]
+    merged = next(line for line in bodies._jdf.queryExecution().optimizedPlan().toString().splitlines() if "max_by" in line)
+    assert "body#" in merged and not any(f"{c}#" in merged for c in ("created_utc", "score", "author_flair_text"))
+
+
 def test_post_key_join_and_orphans(spark):
     # Made-up comments and posts.
     comments = spark.createDataFrame(

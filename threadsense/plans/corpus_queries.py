@@ -34,10 +34,10 @@ WHERE rn = 1
 """
 
 
-def comment_post_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_post_corpus(spark: SparkSession, data_dir: str, columns: list[str] = cm.CORPUS_COLUMNS) -> DataFrame:
     """Usable latest comments joined to their posts: the analysis corpus."""
     return cm.corpus_from_snapshots(tables.read_comments(spark, data_dir),
-                                    tables.read_posts(spark, data_dir))
+                                    tables.read_posts(spark, data_dir), columns=columns)
 
 
 COMMENT_POST_CORPUS_SQL = """
@@ -86,7 +86,7 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_rising_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms per week whose use grew most."""
-    return trends.weekly_rising_terms(comment_post_corpus(spark, data_dir))
+    return trends.weekly_rising_terms(comment_post_corpus(spark, data_dir, ["created_utc", "body"]))
 
 
 def daily_comment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
